@@ -10,13 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from reviewprep.schemas import ITEM_SCHEMA, MERGED_COLUMNS, REVIEW_SCHEMA
+from reviewprep.schemas import ITEM_MERGED, ITEM_SCHEMA, MERGED_COLUMNS, REVIEW_MERGED, REVIEW_SCHEMA
 
+# Merged rows as written to JSON: the review fields, then the product fields; part_no comes
+# from the folder name.
 MERGED_SCHEMA = T.StructType(
     [
         T.StructField("parent_asin", T.StringType()),
-        *[f for f in REVIEW_SCHEMA.fields if f.name in MERGED_COLUMNS and f.name != "parent_asin"],
-        *[f for f in ITEM_SCHEMA.fields if f.name in MERGED_COLUMNS and f.name != "parent_asin"],
+        *[REVIEW_SCHEMA[name] for name in REVIEW_MERGED],
+        *[ITEM_SCHEMA[name] for name in ITEM_MERGED],
         T.StructField("part_no", T.IntegerType()),
     ]
 )
