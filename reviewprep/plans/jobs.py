@@ -157,6 +157,8 @@ def load_serving_tables(
     """
     root = root.rstrip("/")
     winners = review_winners(encoded)
+    if "review_product_metadata" in tables and "review_embeddings" in tables:
+        winners = winners.persist()
     if "review_product_metadata" in tables:
         features = serving_features(winners)
         load_keyed(spark, features, f"{root}/review_product_metadata", REVIEW_KEY,
@@ -169,6 +171,7 @@ def load_serving_tables(
         rows, _ = product_embedding_rows(encoded, encoder_factory)
         load_keyed(spark, rows, f"{root}/product_embeddings", PRODUCT_KEY,
                    ["part_no", "product_information", "product_embedding"], reset)
+    winners.unpersist()
 
 
 def read_serving_table(spark: SparkSession, root: str, table: str) -> DataFrame:

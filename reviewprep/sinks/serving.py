@@ -1,42 +1,23 @@
 """Keyed serving tables on Parquet: one row per key, earliest part wins, safe to replay.
 
-A table is stored partitioned by the part_no each row came from. Loading a batch:
-
-1. picks one candidate per key within the batch (by the given rank),
-2. drops candidates whose key is already stored from an earlier part (they are rejects),
-3. rewrites the batch's parts with dynamic partition overwrite.
-
-Replaying a batch rewrites the same parts with the same rows, so it changes nothing. A part
-that arrives late may hold keys already stored from later parts; reading the table resolves
-each key to its earliest part, so the result equals a load of all parts in number order
-whatever the arrival order. ``compact`` rewrites the table without the shadowed rows.
+A table is stored partitioned by the part_no each row came from, and is merge-on-read:
+
+* loading a batch picks one candidate per key within the batch (by the given rank) and
+  replaces the batch's parts with dynamic partition overwrite. It never scans the rest of the
+  table, so a load costs what the batch costs, however large the table has grown;
+* reading resolves each key to the row of its earliest stored part. A key already stored from
+  an earlier part is therefore not served again from a later one (the later row is a reject),
+  and a part that arrives late still wins its keys;
+* replaying a batch rewrites the same parts with the same rows, so it changes nothing;
+* ``compact`` writes the resolved rows to a new location, dropping shadowed rows.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewprep.operators.keys import pick_winners
-from reviewprep.session import checkpoint_root
-
-
-def table_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
-
-
-def stored_key_rejects(spark: SparkSession, candidates: DataFrame, path: str, key: list[str]) -> DataFrame:
-    """Candidates whose key is already stored from an earlier part."""
-    if not table_exists(spark, path):
-        return candidates.limit(0)
-    stored = spark.read.parquet(path).select(*key, F.col("part_no").alias("_stored_part"))
-    cond = [candidates[k].eqNullSafe(stored[k]) for k in key] + [stored["_stored_part"] < candidates["part_no"]]
-    return candidates.join(stored, cond, "left_semi")
 
 
 def load_keyed(
@@ -47,33 +28,35 @@ def load_keyed(
     rank: list[str],
     reset: bool = False,
 ) -> None:
-    """Load ``rows`` (with part_no, non-null keys) into the keyed table at ``path``.
+    """Load ``rows`` (with part_no and non-null keys) into the keyed table at ``path``.
 
-    ``rank`` orders rows within a key (it should start with part_no and end with every stored
-    column). ``reset`` replaces the whole table; otherwise a missing table is created and an
-    existing one only gains keys not stored from an earlier part.
+    ``rank`` orders rows within a key; it should start with part_no and cover every stored
+    column. ``reset`` replaces the whole table; otherwise a missing table is created and the
+    parts present in ``rows`` are replaced, leaving other parts as they were.
     """
     candidates = pick_winners(rows, key, rank)
-    if reset or not table_exists(spark, path):
-        candidates.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("part_no").parquet(path)
-        return
-    checkpoint_root(spark)
-    stored = spark.read.parquet(path).select(*key, F.col("part_no").alias("_stored_part"))
-    cond = [candidates[k].eqNullSafe(stored[k]) for k in key] + [stored["_stored_part"] < candidates["part_no"]]
-    # Materialize before writing: the batch reads the table it is about to rewrite.
-    keep = candidates.join(stored, cond, "left_anti").checkpoint(eager=True)
-    keep.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part_no").parquet(path)
+    mode = "static" if reset else "dynamic"
+    candidates.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy("part_no").parquet(path)
+
+
+def resolve_keyed(stored: DataFrame, key: list[str]) -> DataFrame:
+    """Per key, the stored row of the earliest part (with part_no)."""
+    cols = [c for c in stored.columns if c != "part_no" and c not in key]
+    return pick_winners(stored, key, ["part_no", *cols])
 
 
 def read_keyed(spark: SparkSession, path: str, key: list[str], columns: list[str]) -> DataFrame:
-    """The served rows: per key the row of the earliest stored part, as ``columns``."""
+    """The served rows, as ``columns``."""
+    return resolve_keyed(spark.read.parquet(path), key).select(*columns)
+
+
+def shadowed_rows(spark: SparkSession, path: str, key: list[str]) -> DataFrame:
+    """Stored rows whose key is served from an earlier part: the rejects of later loads."""
     stored = spark.read.parquet(path)
-    return pick_winners(stored, key, ["part_no", *[c for c in columns if c not in key]]).select(*columns)
+    first = stored.groupBy(*key).agg(F.min("part_no").alias("_first_part"))
+    return stored.join(first, key).where(F.col("part_no") > F.col("_first_part")).drop("_first_part")
 
 
 def compact(spark: SparkSession, path: str, key: list[str], target: str) -> None:
     """Write the resolved table (shadowed rows removed) to ``target``, keeping part_no."""
-    stored = spark.read.parquet(path)
-    cols = [c for c in stored.columns if c != "part_no"]
-    resolved = pick_winners(stored, key, ["part_no", *[c for c in cols if c not in key]])
-    resolved.write.mode("overwrite").partitionBy("part_no").parquet(target)
+    resolve_keyed(spark.read.parquet(path), key).write.mode("overwrite").partitionBy("part_no").parquet(target)
