@@ -15,6 +15,14 @@ WHITE_SPACE = (
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
 )
 
+# The same characters as a string, without the plain space, for a per-character mapping.
+WHITE_SPACE_CHARS = "".join(
+    chr(c)
+    for c in [*range(0x09, 0x0E), *range(0x1C, 0x21), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
+              0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+    if c != 0x20
+)
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -33,9 +41,11 @@ def normalize_text(c: Column | str) -> Column:
     deleted, not replaced by a space. Null stays null. Idempotent.
     """
     lowered = F.lower(_col(c))
-    letters = F.regexp_replace(lowered, f"[^a-z{WHITE_SPACE}]", "")
-    spaced = F.regexp_replace(letters, f"[{WHITE_SPACE}]+", " ")
-    return F.trim(spaced)
+    # Map every white space character to ' ' first: the regexes below then use ASCII-only
+    # classes, which the JVM matches with a table lookup instead of a chain of range tests.
+    spaced = F.translate(lowered, WHITE_SPACE_CHARS, " " * len(WHITE_SPACE_CHARS))
+    letters = F.regexp_replace(spaced, "[^a-z ]+", "")
+    return F.trim(F.regexp_replace(letters, " {2,}", " "))
 
 
 def normalize_category(c: Column | str) -> Column:

@@ -19,11 +19,14 @@ def placeholder_vector(c: Column | str, dim: int = EMBEDDING_DIM) -> Column:
     """
     text = _col(c)
 
-    def element(i: Column) -> Column:
-        digest = F.md5(F.concat(text, F.lit(":"), i.cast("string")))
+    def element(t: Column, i: Column) -> Column:
+        digest = F.md5(F.concat(t, F.lit(":"), i.cast("string")))
         return (F.conv(F.substring(digest, 1, 8), 16, 10).cast("double") / TWO_TO_32).cast("float")
 
-    return F.when(text.isNotNull(), F.transform(F.sequence(F.lit(0), F.lit(dim - 1)), element))
+    # The lambda sees the text only through its own argument: an upstream expression that
+    # computes the text (text cleaning, say) is then evaluated once per row, not once per
+    # element, even after the optimizer merges the projections.
+    return F.when(text.isNotNull(), F.transform(F.array_repeat(text, dim), element))
 
 
 def vector_literal(c: Column | str) -> Column:

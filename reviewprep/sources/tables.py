@@ -8,9 +8,21 @@ from pyspark.sql import functions as F
 from reviewprep.schemas import ITEM_SCHEMA, PART_FILE_REGEX, REVIEW_SCHEMA
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster when its scan has fewer partitions than the
+    cluster's default parallelism (a few small files), so per-row work before the first
+    shuffle does not run on a handful of cores. A large scan already has enough splits and is
+    left alone, so no extra shuffle is added at scale. Filters and column pruning still reach
+    the scan below the repartition."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """``<folder>/<name>.parquet`` as a DataFrame."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """``<folder>/<name>.parquet`` as a DataFrame, spread over the cluster if it is small."""
+    return spread(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"))
 
 
 def part_no_of(file_name_col) -> F.Column:
