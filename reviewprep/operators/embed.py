@@ -104,6 +104,17 @@ def _encode_batch(encode: Encoder, texts: list, batch_size: int, dim: int) -> li
     return vectors
 
 
+def spread_for_compute(df: DataFrame) -> DataFrame:
+    """Round-robin rows over at least the cluster's parallelism before CPU-heavy per-row work.
+
+    Adaptive execution sizes partitions by bytes, so a few thousand short texts after a
+    shuffle end up in one task; embedding cost follows rows, not bytes.
+    """
+    spark = df.sparkSession
+    n = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return df.repartition(n)
+
+
 def embed_in_batches(
     df: DataFrame,
     text_col: str,

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewprep.functions.vectors import placeholder_vector
-from reviewprep.operators.embed import Encoder, embed_in_batches
+from reviewprep.operators.embed import Encoder, embed_in_batches, spread_for_compute
 from reviewprep.operators.encode import encode_features
 from reviewprep.operators.keys import constraint_reason, product_winners, review_winners
 from reviewprep.operators.merge import count_per_part, join_reviews_items, part_files
@@ -113,6 +113,9 @@ def serving_features(winners: DataFrame) -> DataFrame:
 
 
 def _embed(df: DataFrame, text_col: str, out_col: str, encoder_factory: Callable[[], Encoder] | None) -> DataFrame:
+    """Embed ``text_col``. Vectors always have the serving width: the placeholder by
+    construction, an encoder because ``embed_in_batches`` fails the task otherwise."""
+    df = spread_for_compute(df)
     if encoder_factory is None:
         return df.withColumn(out_col, placeholder_vector(text_col))
     return embed_in_batches(df, text_col, out_col, encoder_factory)
@@ -120,12 +123,11 @@ def _embed(df: DataFrame, text_col: str, out_col: str, encoder_factory: Callable
 
 def product_embedding_rows(encoded: DataFrame, encoder_factory: Callable[[], Encoder] | None = None) -> tuple[DataFrame, DataFrame]:
     """(rows to load, rejects) of the product embedding table: one winner per asin, asin
-    length checked, then embedded; a vector of the wrong size is rejected too."""
+    length checked, then embedded."""
     winners = product_winners(distinct_product_text(encoded))
     checked = winners.withColumn("reason", constraint_reason(None, F.col("asin")))
-    embedded = _embed(checked.where(F.col("reason").isNull()), "product_information", "product_embedding", encoder_factory)
-    embedded = embedded.withColumn("reason", constraint_reason(None, F.col("asin"), F.col("product_embedding")))
-    rows = embedded.where(F.col("reason").isNull()).select("part_no", *PRODUCT_EMBEDDING_COLUMNS)
+    kept = checked.where(F.col("reason").isNull())
+    rows = _embed(kept, "product_information", "product_embedding", encoder_factory).select("part_no", *PRODUCT_EMBEDDING_COLUMNS)
     rejects = checked.where(F.col("reason").isNotNull()).select("part_no", "asin", "product_information", "reason")
     return rows, rejects
 
@@ -135,9 +137,8 @@ def review_embedding_rows(winners: DataFrame, encoder_factory: Callable[[], Enco
     base = winners.select(
         "part_no", F.col("user_id").alias("reviewerid"), "asin", F.col("text").alias("reviewtext")
     ).withColumn("reason", constraint_reason(F.col("reviewerid"), F.col("asin")))
-    embedded = _embed(base.where(F.col("reason").isNull()), "reviewtext", "review_embedding", encoder_factory)
-    embedded = embedded.withColumn("reason", constraint_reason(F.col("reviewerid"), F.col("asin"), F.col("review_embedding")))
-    rows = embedded.where(F.col("reason").isNull()).select("part_no", *REVIEW_EMBEDDING_COLUMNS)
+    kept = base.where(F.col("reason").isNull())
+    rows = _embed(kept, "reviewtext", "review_embedding", encoder_factory).select("part_no", *REVIEW_EMBEDDING_COLUMNS)
     rejects = base.where(F.col("reason").isNotNull()).select("part_no", "reviewerid", "asin", "reviewtext", "reason")
     return rows, rejects
 

@@ -19,7 +19,7 @@ from reviewprep.functions.time import utc_month, utc_year
 from reviewprep.functions.vectors import placeholder_vector, vector_literal as vector_literal_col
 from reviewprep.operators import encode as enc
 from reviewprep.operators import keys, merge, prepare, split
-from reviewprep.operators.embed import PlaceholderEncoder, embed_in_batches
+from reviewprep.operators.embed import PlaceholderEncoder, embed_in_batches, spread_for_compute
 from reviewprep.operators.parts import assign_parts, part_summary
 from reviewprep.plans import jobs
 from reviewprep.schemas import (
@@ -308,7 +308,7 @@ def append_unique_keys(spark: SparkSession, folder: str) -> DataFrame:
 def check_constraints(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct (user_id, asin, text) with their placeholder vectors, checked against the
     serving rules; reason is null when a row passes."""
-    rows = encoded_rows(spark, folder).select("user_id", "asin", "text").distinct()
+    rows = spread_for_compute(encoded_rows(spark, folder).select("user_id", "asin", "text").distinct())
     checked = keys.check_constraints(rows.withColumn("_v", placeholder_vector("text")), "user_id", "asin", "_v")
     return checked.select("user_id", "asin", "text", "reason")
 
@@ -376,18 +376,18 @@ def parse_price_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def vector_literal(spark: SparkSession, folder: str) -> DataFrame:
-    codes = _items(spark, folder).where(F.col("parent_asin").isNotNull()).select("parent_asin").distinct()
+    codes = spread_for_compute(_items(spark, folder).where(F.col("parent_asin").isNotNull()).select("parent_asin").distinct())
     return codes.select("parent_asin", vector_literal_col(placeholder_vector("parent_asin")).alias("literal"))
 
 
 def placeholder_embedding(spark: SparkSession, folder: str) -> DataFrame:
-    texts = encoded_rows(spark, folder).select("text").distinct()
+    texts = spread_for_compute(encoded_rows(spark, folder).select("text").distinct())
     return texts.select("text", placeholder_vector("text").alias("embedding"))
 
 
 def embed_in_batches_query(spark: SparkSession, folder: str) -> DataFrame:
     """Review texts embedded by an encoder in calls of at most 200 texts (placeholder encoder)."""
-    rows = split.distinct_review_text(encoded_rows(spark, folder))
+    rows = spread_for_compute(split.distinct_review_text(encoded_rows(spark, folder)))
     return embed_in_batches(rows, "text", "embedding", PlaceholderEncoder())
 
 
