@@ -15,6 +15,10 @@ from reviewprep.schemas import CATEGORY_SUFFIXES, ENCODED_COLUMNS, FEATURE_COLUM
 # Upper bound on distinct category values gathered to name the columns of a fitted encoding.
 MAX_FITTED_CATEGORIES = 10000
 
+# Fitted statistics are broadcast only up to this many rows (one row per part, about 120
+# bytes each, so about 24 MB); beyond it the rows are joined to them by a shuffle.
+MAX_BROADCAST_STAT_ROWS = 200_000
+
 _GLOBAL = "_all_rows"
 
 
@@ -44,6 +48,16 @@ def fit_scaler(cleaned: DataFrame, by: str | None = "part_no") -> DataFrame:
     return cleaned.groupBy(by).agg(*aggs)
 
 
+def fit_scaler_bounded(cleaned: DataFrame, by: str | None = "part_no") -> DataFrame:
+    """``fit_scaler``, materialized and counted: returned with a broadcast hint when it has at
+    most ``MAX_BROADCAST_STAT_ROWS`` rows, so the rows keep their partitioning and are not
+    shuffled by part just to meet a few statistics."""
+    stats = fit_scaler(cleaned, by).persist()
+    if by is None or stats.count() <= MAX_BROADCAST_STAT_ROWS:
+        return F.broadcast(stats)
+    return stats
+
+
 def scaler_table(stats: DataFrame, by: str | None = "part_no") -> DataFrame:
     """The public columns of a fitted scaler."""
     cols = ["rows", "price_mean", "price_std", "rating_number_mean", "rating_number_std"]
@@ -128,7 +142,7 @@ def encode_features(cleaned: DataFrame, stats: DataFrame | None = None, by: str
     per ``by`` group, so each part is standardized with its own statistics.
     """
     if stats is None:
-        stats = fit_scaler(cleaned, by)
+        stats = fit_scaler_bounded(cleaned, by)
     scored = standardize(cleaned, stats, by)
     return scored.select(
         *[c for c in ENCODED_COLUMNS if c not in INDICATOR_COLUMNS and c != "verified_purchase"],
@@ -176,7 +190,7 @@ def one_hot_fitted(cleaned: DataFrame) -> DataFrame:
 
 def encode_features_fitted(cleaned: DataFrame) -> DataFrame:
     """Per-part statistics, per-part fitted indicators and the purchase flag."""
-    stats = fit_scaler(cleaned, "part_no")
+    stats = fit_scaler_bounded(cleaned, "part_no")
     fitted = one_hot_fitted(standardize(cleaned, stats, "part_no"))
     indicator_cols = [c for c in fitted.columns if c.startswith("main_category_")]
     base = [c for c in ENCODED_COLUMNS if c not in INDICATOR_COLUMNS and c != "verified_purchase"]

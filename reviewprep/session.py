@@ -43,20 +43,23 @@ def _is_local(spark: SparkSession) -> bool:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
-    Reads ``spark.checkpoint.dir`` (or the context's checkpoint dir). Only a local session may
-    fall back to a new temporary folder; a cluster session without the setting is an error.
+    Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder). Only a local session
+    may fall back to a new temporary folder; a cluster session without the setting is an
+    error.
     """
+    sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not _is_local(spark):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder for this cluster")
-        root = tempfile.mkdtemp(prefix="reviewprep-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    if root:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(root)
+        return root.rstrip("/")
+    existing = sc.getCheckpointDir()
+    if existing:
+        return existing.rstrip("/")
+    if not _is_local(spark):
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder for this cluster")
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="reviewprep-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, label: str) -> str:
