@@ -25,13 +25,12 @@ from reviewprep.plans import jobs
 from reviewprep.schemas import (
     ENCODED_COLUMNS,
     FEATURE_COLUMNS,
-    MERGED_COLUMNS,
     PRODUCT_KEY,
     SERVING_FEATURE_COLUMNS,
 )
 from reviewprep.session import new_work_dir, set_job_conf
 from reviewprep.sinks.files import read_merged_json, write_merged_json
-from reviewprep.sinks.serving import load_keyed, read_keyed
+from reviewprep.sinks.serving import load_keyed
 from reviewprep.sources import lines as raw_lines
 from reviewprep.sources.tables import read_items_table, read_reviews_table, read_table, review_part_rows
 

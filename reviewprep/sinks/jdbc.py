@@ -28,16 +28,15 @@ def write_jdbc(
     df: DataFrame,
     url: str,
     table: str,
-    key: list[str],
     properties: dict[str, str] | None = None,
     mode: str = "append",
     batch_size: int = 200,
     num_partitions: int = 8,
     column_types: str | None = None,
 ) -> None:
-    """Write ``df`` to ``table``; the table is created when missing (with ``column_types``
-    when given). The primary key on ``key`` is declared by the caller's DDL or by a
-    post-create statement of the database; Spark's writer only inserts rows."""
+    """Write ``df`` to ``table`` in batches of bound parameters. The table is created when
+    missing (with ``column_types`` when given); a primary key is declared by the caller's own
+    DDL, since Spark's writer only creates columns and inserts rows."""
     writer = (
         vectors_as_text(df)
         .write.format("jdbc")
