@@ -27,6 +27,7 @@ from reviewprep.schemas import (
     SERVING_FEATURE_SCHEMA,
 )
 from reviewprep.sinks.files import read_merged_json, write_merged_json, write_one_part, write_parquet_parts
+from reviewprep.session import checkpoint_root
 from reviewprep.sinks.serving import load_keyed, read_keyed
 from reviewprep.sources.lines import rejected_lines, valid_lines
 from reviewprep.sources.tables import review_part_rows
@@ -198,8 +199,9 @@ def split_review_dump(spark: SparkSession, lines: DataFrame, out_root: str, n: i
     Returns the numbered valid lines: file_name, line_no, part_no, line.
     """
     out_root = out_root.rstrip("/")
-    numbered = assign_parts(valid_lines(lines), n)
-    numbered = numbered.checkpoint(eager=True)
+    checkpoint_root(spark)
+    # Cut the lineage once: the numbered lines feed both the part files and the result.
+    numbered = assign_parts(valid_lines(lines), n).checkpoint(eager=True)
     (
         numbered.select(F.format_string("%06d", "part_no").alias("part_no"), "seq", "line")
         .repartition("part_no")
