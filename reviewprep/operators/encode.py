@@ -48,12 +48,16 @@ def fit_scaler(cleaned: DataFrame, by: str | None = "part_no") -> DataFrame:
     return cleaned.groupBy(by).agg(*aggs)
 
 
-def fit_scaler_bounded(cleaned: DataFrame, by: str | None = "part_no") -> DataFrame:
-    """``fit_scaler``, materialized and counted: returned with a broadcast hint when it has at
-    most ``MAX_BROADCAST_STAT_ROWS`` rows, so the rows keep their partitioning and are not
-    shuffled by part just to meet a few statistics."""
+def fit_scaler_bounded(cleaned: DataFrame, by: str | None = "part_no", max_groups: int | None = None) -> DataFrame:
+    """``fit_scaler``, returned with a broadcast hint when it has at most
+    ``MAX_BROADCAST_STAT_ROWS`` rows, so the rows keep their partitioning and are not shuffled
+    by part just to meet a few statistics. The row count is known without a job when the
+    caller knows how many groups there can be (``max_groups``, such as the parts of one
+    batch); otherwise the statistics are materialized and counted."""
+    if by is None or (max_groups is not None and max_groups <= MAX_BROADCAST_STAT_ROWS):
+        return F.broadcast(fit_scaler(cleaned, by))
     stats = fit_scaler(cleaned, by).persist()
-    if by is None or stats.count() <= MAX_BROADCAST_STAT_ROWS:
+    if stats.count() <= MAX_BROADCAST_STAT_ROWS:
         return F.broadcast(stats)
     return stats
 

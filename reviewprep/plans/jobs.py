@@ -26,7 +26,13 @@ from reviewprep.schemas import (
     REVIEW_KEY,
     SERVING_FEATURE_SCHEMA,
 )
-from reviewprep.sinks.files import read_merged_json, write_merged_json, write_one_part, write_parquet_parts
+from reviewprep.sinks.files import (
+    cluster_by_part,
+    read_merged_json,
+    write_merged_json,
+    write_one_part,
+    write_parquet_parts,
+)
 from reviewprep.session import checkpoint_root
 from reviewprep.sinks.serving import load_keyed, read_keyed
 from reviewprep.sources.lines import rejected_lines, valid_lines
@@ -72,7 +78,9 @@ def write_transform_outputs(spark: SparkSession, encoded: DataFrame, root: str)
     derived from what was written (so the encoding runs once). Dynamic overwrite per part."""
     root = root.rstrip("/")
     write_parquet_parts(encoded, f"{root}/full")
-    full = spark.read.parquet(f"{root}/full").select(*ENCODED_COLUMNS)
+    # Clustered by part once: the three distincts below group by columns that include
+    # part_no, so they reuse this partitioning instead of shuffling again.
+    full = cluster_by_part(spark.read.parquet(f"{root}/full").select(*ENCODED_COLUMNS))
     for name, df in _split(full).items():
         write_parquet_parts(df, f"{root}/{name}")
 
@@ -164,15 +172,15 @@ def load_serving_tables(
     if "review_product_metadata" in tables:
         features = serving_features(winners)
         load_keyed(spark, features, f"{root}/review_product_metadata", REVIEW_KEY,
-                   ["part_no", *[c for c in features.columns if c != "part_no"]], reset)
+                   ["part_no", *[c for c in features.columns if c != "part_no"]], reset, unique=True)
     if "review_embeddings" in tables:
         rows, _ = review_embedding_rows(winners, encoder_factory)
         load_keyed(spark, rows, f"{root}/review_embeddings", ["reviewerid", "asin"],
-                   ["part_no", "reviewtext", "review_embedding"], reset)
+                   ["part_no", "reviewtext", "review_embedding"], reset, unique=True)
     if "product_embeddings" in tables:
         rows, _ = product_embedding_rows(encoded, encoder_factory)
         load_keyed(spark, rows, f"{root}/product_embeddings", PRODUCT_KEY,
-                   ["part_no", "product_information", "product_embedding"], reset)
+                   ["part_no", "product_information", "product_embedding"], reset, unique=True)
     winners.unpersist()
 
 

@@ -24,10 +24,17 @@ MERGED_SCHEMA = T.StructType(
 )
 
 
+def cluster_by_part(df: DataFrame) -> DataFrame:
+    """Hash-partition rows by part_no, so each part is written by one task (one file per part
+    rather than one per task and part). Already-clustered input is not shuffled again."""
+    return df.repartition("part_no")
+
+
 def write_partitioned(df: DataFrame, path: str, fmt: str = "parquet", **options: str) -> None:
     """Write ``df`` partitioned by part_no, replacing only the parts present in ``df``."""
     (
-        df.write.mode("overwrite")
+        cluster_by_part(df)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .options(**options)
         .partitionBy("part_no")

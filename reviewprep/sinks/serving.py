@@ -27,14 +27,17 @@ def load_keyed(
     key: list[str],
     rank: list[str],
     reset: bool = False,
+    unique: bool = False,
 ) -> None:
     """Load ``rows`` (with part_no and non-null keys) into the keyed table at ``path``.
 
     ``rank`` orders rows within a key; it should start with part_no and cover every stored
-    column. ``reset`` replaces the whole table; otherwise a missing table is created and the
-    parts present in ``rows`` are replaced, leaving other parts as they were.
+    column. ``unique`` says the rows already hold one row per key (winners picked upstream),
+    which skips picking them again. ``reset`` replaces the whole table; otherwise a missing
+    table is created and the parts present in ``rows`` are replaced, leaving other parts as
+    they were.
     """
-    candidates = pick_winners(rows, key, rank)
+    candidates = rows.select(*dict.fromkeys([*rank, *key])) if unique else pick_winners(rows, key, rank)
     mode = "static" if reset else "dynamic"
     candidates.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy("part_no").parquet(path)
 
