@@ -78,6 +78,17 @@ def key_rejects(encoded: DataFrame) -> DataFrame:
     return null_keys.select(*cols, "reason").unionByName(dupes)
 
 
+def product_key_rejects(product_text: DataFrame) -> DataFrame:
+    """Distinct (part_no, asin, product_information) rows that lose the one-text-per-asin
+    rule, with reason 'duplicate key'."""
+    winners = product_winners(product_text).select("asin", F.struct("part_no", "product_information").alias(_W))
+    return (
+        product_text.join(winners, "asin")
+        .where(~F.struct("part_no", "product_information").eqNullSafe(F.col(_W)))
+        .select("part_no", "asin", "product_information", F.lit("duplicate key").alias("reason"))
+    )
+
+
 def constraint_reason(reviewer: Column | None, asin: Column, vector: Column | None = None) -> Column:
     """The first serving rule a row breaks, or null: 'null key', 'reviewerid too long' (over
     30 characters), 'asin too long' (over 15), 'bad vector size' (not 384 elements)."""

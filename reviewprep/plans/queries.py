@@ -428,6 +428,29 @@ def split_review_dump(spark: SparkSession, folder: str) -> DataFrame:
 # --- reports ---------------------------------------------------------------------------------
 
 
+def serving_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Per serving table, part and reason, how many rows a load over all parts rejects: null
+    or repeated keys, and ids longer than the serving columns allow."""
+    encoded = encoded_rows(spark, folder)
+    by_key = keys.key_rejects(encoded).select("part_no", "reason")
+    winners = keys.review_winners(encoded)
+    too_long = winners.select(
+        "part_no", keys.constraint_reason(F.col("user_id"), F.col("asin")).alias("reason")
+    ).where(F.col("reason").isNotNull())
+    texts = split.distinct_product_text(encoded)
+    product_long = keys.product_winners(texts).select(
+        "part_no", keys.constraint_reason(None, F.col("asin")).alias("reason")
+    ).where(F.col("reason").isNotNull())
+    product_dupes = keys.product_key_rejects(texts).select("part_no", "reason")
+    tagged = (
+        by_key.withColumn("table", F.lit("review_product_metadata"))
+        .unionByName(by_key.unionByName(too_long).withColumn("table", F.lit("review_embeddings")))
+        .unionByName(product_dupes.unionByName(product_long).withColumn("table", F.lit("product_embeddings")))
+    )
+    return tagged.groupBy("table", "part_no", "reason").agg(F.count(F.lit(1)).alias("rows"))
+
+
+
 def part_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per part file, how many review rows survive each step from raw rows to encoded rows."""
     reviews = _reviews(spark, folder)
