@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from reviewprep.schemas import EMBEDDING_DIM
+from reviewprep.session import ship_package
 
 BATCH_SIZE = 200
 
@@ -124,6 +125,7 @@ def embed_in_batches(
     dim: int = EMBEDDING_DIM,
 ) -> DataFrame:
     """``df`` plus ``out_col`` (array<float>), one vector per row; null text gives null."""
+    ship_package(df.sparkSession)
     schema = T.StructType([*df.schema.fields, T.StructField(out_col, T.ArrayType(T.FloatType()))])
 
     def run(batches):

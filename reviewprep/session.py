@@ -7,8 +7,10 @@ that setting gets a fresh temporary folder, which is only reasonable for local r
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -26,6 +28,27 @@ RECOMMENDED_CONF = {
 }
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers (pandas UDFs, ``mapInPandas``), as
+    ``--py-files`` would: zip it once per SparkContext and add the zip with ``addPyFile``."""
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="reviewprep-code-"), "reviewprep.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    path = os.path.join(folder, name)
+                    zf.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
+
+
 def build_session(master: str | None = None, app_name: str = "reviewprep", **conf: str) -> SparkSession:
     """A SparkSession with the recommended settings; extra settings override them."""
     builder = SparkSession.builder.appName(app_name)
@@ -33,7 +56,9 @@ def build_session(master: str | None = None, app_name: str = "reviewprep", **con
         builder = builder.master(master)
     for key, value in {**RECOMMENDED_CONF, **conf}.items():
         builder = builder.config(key, value)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    ship_package(spark)
+    return spark
 
 
 def _is_local(spark: SparkSession) -> bool:

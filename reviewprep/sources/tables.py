@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewprep.schemas import ITEM_SCHEMA, PART_FILE_REGEX, REVIEW_SCHEMA
+from reviewprep.session import ship_package
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -22,6 +23,7 @@ def spread(df: DataFrame) -> DataFrame:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """``<folder>/<name>.parquet`` as a DataFrame, spread over the cluster if it is small."""
+    ship_package(spark)
     return spread(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"))
 
 

@@ -1,10 +1,12 @@
 """Operators on small hand-built rows, checked against brute-force statements of the rules."""
 
 import random
+import sys
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
@@ -23,6 +25,9 @@ from reviewprep.operators.parts import assign_parts, part_summary
 from reviewprep.operators.split import count_null_cells
 from reviewprep.schemas import ENCODED_COLUMNS, INDICATOR_COLUMNS, SERVING_FEATURE_COLUMNS
 
+# The encoders below are defined here; ship them to the Python workers by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 REVIEW_DDL = ("part_no int, parent_asin string, asin string, helpful_vote long, rating double, text string, "
               "timestamp long, user_id string, verified_purchase boolean")
 ITEM_DDL = ("parent_asin string, main_category string, title string, average_rating double, rating_number long, "
