@@ -43,9 +43,15 @@ def load_keyed(
 
 
 def resolve_keyed(stored: DataFrame, key: list[str]) -> DataFrame:
-    """Per key, the stored row of the earliest part (with part_no)."""
-    cols = [c for c in stored.columns if c != "part_no" and c not in key]
-    return pick_winners(stored, key, ["part_no", *cols])
+    """Per key, the stored row of the earliest part (with part_no).
+
+    A stored part holds at most one row per key, so the earliest part number per key (a
+    cheap hash aggregate over the key columns) identifies the row; a semi-join on key and
+    part keeps it. The join hashes on the part number too, so a key stored by many parts
+    does not land in one task.
+    """
+    first = stored.groupBy(*key).agg(F.min("part_no").alias("part_no"))
+    return stored.join(first, [*key, "part_no"], "left_semi")
 
 
 def read_keyed(spark: SparkSession, path: str, key: list[str], columns: list[str]) -> DataFrame:
