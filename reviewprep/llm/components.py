@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,18 +52,21 @@ def pairs_with_hubs(members: DataFrame) -> DataFrame:
     return members.where("id != hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
 
 
-def pairs_left(members: DataFrame, found: DataFrame) -> DataFrame:
-    """The pairs that share a bucket but, by ``found`` (id, component), no component yet.
-
-    Pairs within a component need no check, so a large group of copies gives none. Of the
-    others, one side at least is outside the bucket's largest component.
-    """
+def open_buckets(members: DataFrame, found: DataFrame) -> DataFrame:
+    """The rows of ``shared_buckets`` whose bucket holds more than one component of ``found``
+    (id, component) yet: bucket, id, component and main, the bucket's largest component. A
+    group of copies that is already one component leaves none."""
     placed = members.join(found, "id", "left").select(
         "bucket", "id", F.coalesce("component", "id").alias("component")).checkpoint()
     main = placed.groupBy("bucket", "component").count().groupBy("bucket").agg(
         F.max(F.struct("count", "component")).alias("top"), F.count("*").alias("n"))
     main = main.where("n > 1").select("bucket", F.col("top.component").alias("main")).checkpoint()
-    open_rows = placed.join(main, "bucket").checkpoint()
+    return placed.join(main, "bucket").checkpoint()
+
+
+def pairs_left(open_rows: DataFrame) -> DataFrame:
+    """The pairs that share an open bucket but no component: one side at least is outside the
+    bucket's largest component."""
     apart = open_rows.where("component != main").select(
         "bucket", F.col("id").alias("other"), F.col("component").alias("other_component"))
     new = (F.col("component") != F.col("other_component")) & (
@@ -70,9 +75,15 @@ def pairs_left(members: DataFrame, found: DataFrame) -> DataFrame:
         F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
 
 
-def link_groups(members: DataFrame, verify) -> DataFrame:
-    """Components of the links that ``verify`` (pairs to verified pairs) confirms among the
-    ids that share a bucket: first each id with its hubs, then every pair still apart."""
+def link_groups(members: DataFrame, verify: Callable[[DataFrame], DataFrame],
+                settle: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Components of the confirmed links among the ids that share a bucket.
+
+    First ``verify`` (pairs to linked pairs) judges each id with its hubs. Then ``settle``
+    finds the links between the components left in ``open_buckets``; without it, ``verify``
+    judges all their pairs.
+    """
     links = verify(pairs_with_hubs(members)).select("a", "b").checkpoint()
-    more = verify(pairs_left(members, connected_components(links))).select("a", "b").checkpoint()
-    return connected_components(links.union(more))
+    open_rows = open_buckets(members, connected_components(links))
+    more = settle(open_rows) if settle else verify(pairs_left(open_rows))
+    return connected_components(links.union(more.select("a", "b")))

@@ -1,7 +1,7 @@
 """Remove lines that repeat, exactly or nearly, anywhere in a corpus.
 
 A line's MinHash signature is its smallest few hashes over the character shingles that begin
-at its words. Lines that share two of these values are candidates, and the Jaccard similarity
+at its words. Lines that share three of these values are candidates, and the Jaccard similarity
 of all their character shingles decides. One line of each connected group stays: the first of
 the document with the smallest id.
 """
@@ -17,8 +17,9 @@ from reviewprep.llm.components import link_groups, shared_buckets
 from reviewprep.llm.texts import small_side, text_key
 from reviewprep.session import checkpoint_root
 
-# Of pairs with a similarity of 0.8, 99.3 % share two of five values; of those with 0.9, 99.95 %.
-SIGNATURE = 5
+# Of pairs with a similarity of 0.8, 98.3 % share three of six values; of those with 0.9, 99.9 %.
+SIGNATURE = 6
+SHARED = 3
 # A shingle of the signature begins at a word, or at a character of a script without spaces.
 SIGNED = "(?=(?:^| |[⺀-￿])(.{1,16}))"
 SHINGLE = 8
@@ -40,11 +41,11 @@ def line_signature(line: Column) -> Column:
     return F.slice(F.sort_array(F.array_distinct(F.transform(shingles, lambda x: F.xxhash64(x)))), 1, SIGNATURE)
 
 
-def value_pairs(values: Column) -> Column:
-    """A hash for each two values of a signature."""
-    pairs = [F.when(F.size(values) > j, F.xxhash64(F.get(values, F.lit(i)), F.get(values, F.lit(j))))
-             for i, j in combinations(range(SIGNATURE), 2)]
-    return F.array_compact(F.array(*pairs))
+def band_keys(values: Column) -> Column:
+    """A hash for each choice of ``SHARED`` values of a signature."""
+    keys = [F.when(F.size(values) > max(places), F.xxhash64(*[F.get(values, F.lit(i)) for i in places]))
+            for places in combinations(range(SIGNATURE), SHARED)]
+    return F.array_compact(F.array(*keys))
 
 
 def character_shingles(characters: Column) -> Column:
@@ -57,7 +58,7 @@ def character_shingles(characters: Column) -> Column:
 def similar_lines(docs: DataFrame, signed: DataFrame) -> DataFrame:
     """Groups of lines that differ but are similar: id (a line_id) and component. ``signed``
     has the line_id and values of every line."""
-    buckets = signed.select(F.explode(value_pairs(F.col("values"))).alias("bucket"), F.col("line_id").alias("id"))
+    buckets = signed.select(F.explode(band_keys(F.col("values"))).alias("bucket"), F.col("line_id").alias("id"))
     members = shared_buckets(buckets).distinct()
     wanted = members.select(F.col("id").alias("line_id")).distinct().checkpoint()
     texts = lines_of(docs).select("line_id", "line").join(small_side(wanted), "line_id").dropDuplicates(["line_id"])
@@ -66,8 +67,7 @@ def similar_lines(docs: DataFrame, signed: DataFrame) -> DataFrame:
     def verify(pairs: DataFrame) -> DataFrame:
         for side in ("a", "b"):
             pairs = pairs.join(texts.select(F.col("line_id").alias(side), F.col("characters").alias(f"of_{side}")), side)
-        near = F.least(F.length("of_a"), F.length("of_b")) >= SIMILARITY / 2 * F.greatest(F.length("of_a"), F.length("of_b"))
-        sets = pairs.where(near).select(
+        sets = pairs.select(
             "a", "b", character_shingles(F.col("of_a")).alias("set_a"), character_shingles(F.col("of_b")).alias("set_b"))
         shared = sets.select("a", "b", (F.size("set_a") + F.size("set_b")).alias("total"),
                              F.size(F.array_intersect("set_a", "set_b")).alias("shared"))

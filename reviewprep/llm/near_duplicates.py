@@ -4,7 +4,8 @@ Each document's set of word shingles is hashed once to a signature. Documents wi
 are one from then on. Documents that agree on a band of the signature are candidates. Their
 signatures are compared in batches, and a pair is dropped as soon as the posterior probability
 that it is similar enough falls below the chosen miss probability. The full shingle sets of
-the survivors decide.
+the survivors decide. Only hubs of each candidate group are compared at first; documents that
+this leaves apart are then checked against their whole group, block by block.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +26,7 @@ from reviewprep.session import checkpoint_root
 BANDS, BAND_ROWS = 45, 6
 BATCH = 45
 MISS = 1e-6
+BLOCK_SHINGLES = 2_000_000
 SHINGLE_WORDS = 5
 PERCENT = 80
 
@@ -94,6 +97,45 @@ def verify_pairs(pairs: DataFrame, words: int, percent: int) -> DataFrame:
     return pairs.select("a", "b", "text_a", "text_b").mapInArrow(verify, "a long, b long")
 
 
+def link_block(rows: pd.DataFrame, words: int, percent: int) -> pd.DataFrame:
+    """The links between the rows with ``apart`` and the others, across components, by an
+    index of the others' shingles."""
+    sets = [shingle_set(text, words) for text in rows["text"]]
+    ids, components = rows["id"].to_numpy(), rows["component"].to_numpy()
+    others = np.flatnonzero(~rows["apart"].to_numpy())
+    sizes = np.array([len(sets[i]) for i in others])
+    shingles, owners = np.concatenate([sets[i] for i in others]), np.repeat(np.arange(len(others)), sizes)
+    order = np.argsort(shingles)
+    shingles, owners, links = shingles[order], owners[order], []
+    for i in np.flatnonzero(rows["apart"].to_numpy()):
+        first, end = (np.searchsorted(shingles, sets[i], side) for side in ("left", "right"))
+        runs = end - first
+        places = np.repeat(first - np.cumsum(runs) + runs, runs) + np.arange(runs.sum())
+        shared = np.bincount(owners[places], minlength=len(others))
+        linked = (100 * shared >= percent * (len(sets[i]) + sizes - shared)) & (components[others] != components[i])
+        links += [(ids[i], ids[others[j]]) for j in np.flatnonzero(linked)]
+    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+
+def settle_blocks(open_rows: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Every link between the components of an open bucket. ``texts`` has id, n_shingles and
+    text. A bucket is dealt into blocks of bounded size: some of its rows outside the largest
+    component beside some of all its rows. Pairs are never rows."""
+    rows = open_rows.join(texts.select("id", "n_shingles"), "id")
+    outside = F.col("component") != F.col("main")
+    blocks = lambda size: (F.sum(size) / BLOCK_SHINGLES + 1).cast("int")
+    lots = rows.groupBy("bucket").agg(
+        blocks(F.col("n_shingles")).alias("lots"), blocks(F.when(outside, F.col("n_shingles")).otherwise(0)).alias("apart_lots"))
+    rows = rows.join(lots.checkpoint(), "bucket")
+    own = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    sides = rows.select("bucket", "id", "component", own("lots").alias("lot"), every("apart_lots").alias("apart_lot"), F.lit(False).alias("apart"))
+    sides = sides.union(rows.where(outside).select(
+        "bucket", "id", "component", every("lots"), own("apart_lots"), F.lit(True)))
+    return sides.join(texts.select("id", "text"), "id").groupBy("bucket", "lot", "apart_lot").applyInPandas(
+        lambda block: link_block(block, words, percent), "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """One row for each row of ``docs`` (doc_id, text, any others): doc_id, n_shingles (size of
     its set of ``words``-word shingles), component_id (the smallest doc_id that a chain of
@@ -122,7 +164,12 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
         likely = prune_pairs(beside(pairs, one_each, "values"), percent).checkpoint()
         return verify_pairs(beside(likely, texts, "text"), words, percent)
 
-    groups = link_groups(members, verify)
+    def settle(open_rows: DataFrame) -> DataFrame:
+        few = texts.join(open_rows.select(F.col("id").alias("doc_id")).distinct(), "doc_id").join(
+            one_each.select("doc_id", "n_shingles"), "doc_id").withColumnRenamed("doc_id", "id").checkpoint()
+        return settle_blocks(open_rows, few, words, percent)
+
+    groups = link_groups(members, verify, settle)
     return (
         measured.select("doc_id", *same).join(first, same, "left")
         .join(groups.select(F.col("id").alias("first"), "component"), "first", "left")
