@@ -11,16 +11,20 @@ from pyspark.sql import functions as F
 def connected_components(links: DataFrame) -> DataFrame:
     """The component of each node of ``links`` (a, b): id and component, its smallest node.
 
-    Every round, each node points to its smallest neighbour, pointers are followed one step
-    further, and the links are drawn anew between what the nodes point to. Rounds are written
-    to the checkpoint folder, so a lost executor costs one round at most.
+    Every round, each node points to its first neighbour, pointers are followed one step
+    further, and the links are drawn anew between what the nodes point to. "First" goes by
+    number in every other round, which folds up a hub with its copies at once, and by a new
+    hash in the others, which shortens chains. Rounds are written to the checkpoint folder, so
+    a lost executor costs one round at most.
     """
     links = links.where("a != b").select("a", "b").distinct().checkpoint()
-    found = None
+    found, turn = None, 0
     while not links.isEmpty():
+        place = lambda node: F.xxhash64(node, F.lit(turn)) if turn % 2 else F.col(node)
         both = links.union(links.select("b", "a"))
-        steps = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("least"))
-        steps = steps.select("node", F.least("node", "least").alias("next")).checkpoint()
+        steps = both.groupBy(F.col("a").alias("node")).agg(F.min_by("b", place("b")).alias("first"))
+        steps = steps.select("node", F.when(place("first") < place("node"), F.col("first")).otherwise(F.col("node")).alias("next"))
+        steps = steps.checkpoint()
         further = steps.select(F.col("node").alias("next"), F.col("next").alias("root"))
         steps = steps.join(further, "next").select("node", "root").checkpoint()
         if found is None:
@@ -32,9 +36,11 @@ def connected_components(links: DataFrame) -> DataFrame:
         for end in ("a", "b"):
             links = links.join(steps, F.col(end) == F.col("node")).drop(end, "node").withColumnRenamed("root", end)
         links = links.where("a != b").select("a", "b").distinct().checkpoint()
+        turn += 1
     if found is None:
         return links.select(F.col("a").alias("id"), F.col("b").alias("component"))
-    return found
+    smallest = found.groupBy("component").agg(F.min("id").alias("smallest")).checkpoint()
+    return found.join(smallest, "component").select("id", F.col("smallest").alias("component")).checkpoint()
 
 
 def shared_buckets(rows: DataFrame) -> DataFrame:

@@ -48,4 +48,6 @@ PAGES = [
     """<body><nav><ul><li><a>A</a></li><li><a>B</a></li></ul></nav><article data-main><h1>Recipe</h1><p>One.</p><ul><li>Flour</li><li>Water</li>
     <li>Salt</li></ul><p>Two.</p><ol><li>Mix</li><li>Knead</li><li>Wait</li><li>Bake <a>hot</a></li></ol><p>Three.</p></article><footer><p>Legal</p>
     </footer></body>""",
+    """<body><header>Site</header><article data-main><h1>Tips</h1><ul><li>One</li><li>Two</li><li>Three</li><li>Four</li></ul><div><p>Text.</p><div>
+    <p>More.</p></div></div><ul><li>Five</li><li>Six</li></ul></article><footer>Legal</footer></body>""",
 ]
