@@ -57,9 +57,10 @@ class PlaceholderEncoder:
 class SentenceModelEncoder:
     """Factory of a sentence-embedding encoder from a folder holding ``model.onnx`` and
     ``tokenizer.json`` (for example an ONNX export of all-MiniLM-L6-v2). The folder must be
-    readable from every executor."""
+    readable from every executor. Texts are cut where the tokenizer file says, unless
+    ``max_length`` gives another number of tokens."""
 
-    def __init__(self, model_dir: str, max_length: int = 256):
+    def __init__(self, model_dir: str, max_length: int | None = None):
         self.model_dir = model_dir.rstrip("/")
         self.max_length = max_length
 
@@ -68,7 +69,8 @@ class SentenceModelEncoder:
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(f"{self.model_dir}/tokenizer.json")
-        tokenizer.enable_truncation(self.max_length)
+        if self.max_length:
+            tokenizer.enable_truncation(self.max_length)
         tokenizer.enable_padding()
         session = ort.InferenceSession(f"{self.model_dir}/model.onnx", providers=["CPUExecutionProvider"])
         input_names = {i.name for i in session.get_inputs()}

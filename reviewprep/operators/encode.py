@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 from reviewprep.functions.numbers import encode_flag, parse_price
 from reviewprep.schemas import CATEGORY_SUFFIXES, ENCODED_COLUMNS, FEATURE_COLUMNS, INDICATOR_COLUMNS
 
-# Upper bound on distinct category values gathered to name the columns of a fitted encoding.
-MAX_FITTED_CATEGORIES = 10000
-
 # Fitted statistics are broadcast only up to this many rows (one row per part, about 120
 # bytes each, so about 24 MB); beyond it the rows are joined to them by a shuffle.
 MAX_BROADCAST_STAT_ROWS = 200_000
@@ -179,9 +176,7 @@ def one_hot_fitted(cleaned: DataFrame) -> DataFrame:
     per-part vocabularies travel as small arrays joined on part_no.
     """
     vocab = fit_vocabulary(cleaned)
-    values = [r[0] for r in vocab.select("main_category").distinct().orderBy("main_category").limit(MAX_FITTED_CATEGORIES + 1).collect()]
-    if len(values) > MAX_FITTED_CATEGORIES:
-        raise ValueError(f"more than {MAX_FITTED_CATEGORIES} distinct categories; use the fixed encoding")
+    values = [r[0] for r in vocab.select("main_category").distinct().orderBy("main_category").collect()]
     seen = vocab.groupBy("part_no").agg(F.collect_set("main_category").alias("_seen"))
     joined = cleaned.join(seen, "part_no", "left")
     indicators = [

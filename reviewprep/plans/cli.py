@@ -13,7 +13,7 @@ from reviewprep.schemas import ENCODED_COLUMNS, PART_SIZE
 from reviewprep.session import build_session
 from reviewprep.sinks.files import read_merged_json
 from reviewprep.sinks.serving import compact
-from reviewprep.sources.files import read_items, read_review_files
+from reviewprep.sources.files import read_items, read_review_files, read_split_parts, unreadable_part_files
 from reviewprep.sources.lines import read_dump_lines
 from reviewprep.streaming.incremental import run_incremental
 
@@ -23,6 +23,7 @@ def _parser() -> argparse.ArgumentParser:
     sub = p.add_subparsers(dest="command", required=True)
 
     m = sub.add_parser("merge", help="join review part files to product metadata, write merged parts")
+    m.add_argument("--split", action="store_true", help="--reviews is the parts folder that split-dump wrote")
     m.add_argument("--reviews", required=True, help="folder of reviews_part_NNNNNN.jsonl.gz files")
     m.add_argument("--items", required=True, help="product metadata JSON Lines")
     m.add_argument("--out", required=True)
@@ -65,8 +66,11 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(app_name=f"reviewprep-{args.command}")
     encoder = SentenceModelEncoder(args.model_dir) if getattr(args, "model_dir", None) else None
     if args.command == "merge":
-        counts = jobs.merge_job(spark, read_review_files(spark, args.reviews), read_items(spark, args.items), args.out)
-        counts.orderBy("part_no").show(1000, truncate=False)
+        read = read_split_parts if args.split else read_review_files
+        counts = jobs.merge_job(spark, read(spark, args.reviews), read_items(spark, args.items), args.out)
+        counts.write.mode("overwrite").json(f"{args.out.rstrip('/')}_part_counts")
+        if not args.split:
+            unreadable_part_files(spark, args.reviews).write.mode("overwrite").json(f"{args.out.rstrip('/')}_unreadable_parts")
     elif args.command == "transform":
         merged = read_merged_json(spark, args.merged)
         if args.part is None:

@@ -3,7 +3,6 @@
 import datetime as dt
 import hashlib
 import json
-import re
 
 import numpy as np
 import pytest
@@ -32,12 +31,16 @@ def one_col(spark, values, ddl, expr):
     return [r[0] for r in df.select(expr(F.col("x"))).collect()]
 
 
-def python_clean(text: str) -> str:
-    """Brute-force statement of the cleaning rule with Python's own white space."""
-    text = text.lower()
-    text = re.sub(r"[^a-z\s]", "", text)
-    text = re.sub(r"\s+", " ", text)
-    return text.strip()
+def walked_words(text: str) -> str:
+    """The cleaning rule by walking over characters: ASCII letters make words, white space ends
+    them, and anything else is as if it were not there."""
+    words = [""]
+    for character in text.lower():
+        if "a" <= character <= "z":
+            words[-1] += character
+        elif character.isspace():
+            words.append("")
+    return " ".join(word for word in words if word)
 
 
 def test_normalize_text_cases(spark):
@@ -60,7 +63,7 @@ def test_normalize_text_cases(spark):
 @given(st.lists(st.text(alphabet=st.characters(codec="utf-8"), max_size=40), min_size=1, max_size=20))
 def test_normalize_text_matches_python_and_is_idempotent(spark, texts):
     got = one_col(spark, texts, "string", normalize_text)
-    assert got == [python_clean(t) for t in texts]
+    assert got == [walked_words(t) for t in texts]
     again = one_col(spark, got, "string", normalize_text)
     assert again == got
 

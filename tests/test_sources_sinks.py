@@ -12,8 +12,8 @@ from reviewprep.schemas import ITEM_SCHEMA, MERGED_COLUMNS
 from reviewprep.sinks.files import read_merged_json, write_merged_json, write_one_part
 from reviewprep.sinks.jdbc import vectors_as_text
 from reviewprep.sinks.serving import load_keyed, read_keyed, shadowed_rows
-from reviewprep.sources.files import list_part_files, read_items, read_review_files, unreadable_part_files
-from reviewprep.sources.lines import parse_review_lines, validate_json_lines
+from reviewprep.sources.files import list_part_files, read_items, read_review_files, read_split_parts, unreadable_part_files
+from reviewprep.sources.lines import jsonl_gz_lines, parse_review_lines, validate_json_lines
 from reviewprep.sources.tables import read_table
 
 
@@ -129,7 +129,34 @@ def test_split_review_dump_writes_numbered_parts(spark, small_dir):
     first_lines = numbered.where(F.col("part_no") == 1).orderBy("file_name", "line_no").select("line").collect()
     assert [r.value for r in back] == [r.line for r in first_lines]
     rejects = spark.read.parquet(f"{out}/rejects")
-    assert rejects.count() == validate_json_lines(lines).where(~F.col("valid")).count()
+    assert rejects.count() == validate_json_lines(jsonl_gz_lines(lines)).where(~F.col("valid")).count()
+    # What the splitter wrote goes through the merge: every line that is an object is a review.
+    reviews = read_split_parts(spark, f"{out}/parts")
+    assert reviews.where("parent_asin IS NOT NULL").count() == parse_review_lines(lines).where("parent_asin IS NOT NULL").count()
+    parents = reviews.select("parent_asin").where("parent_asin IS NOT NULL").distinct()
+    items = spark.createDataFrame([], ITEM_SCHEMA).unionByName(parents, allowMissingColumns=True)
+    counts = {r.part_no: r.merged_rows for r in jobs.merge_job(spark, reviews, items, fresh()).collect()}
+    assert sum(counts.values()) == reviews.where("parent_asin IS NOT NULL").count()
+
+
+def test_cut_off_part_is_left_out_whole(spark):
+    folder = fresh()
+    # Made-up reviews; the second file is cut in the middle on purpose.
+    lines = "".join(json.dumps({"asin": f"B{i}", "text": str(i * 7919)}) + "\n" for i in range(20_000)).encode()
+    for n, content in ((1, gzip.compress(lines)), (2, gzip.compress(lines)[:-4000])):
+        with open(f"{folder}/reviews_part_{n:06d}.jsonl.gz", "wb") as file:
+            file.write(content)
+    counts = {r.part_no: r["count"] for r in read_review_files(spark, folder).groupBy("part_no").count().collect()}
+    assert counts == {1: 20_000}
+    assert [r.file_name for r in unreadable_part_files(spark, folder).collect()] == ["reviews_part_000002.jsonl.gz"]
+
+
+def test_cut_characters_and_nan_in_raw_lines(spark):
+    # Made-up raw lines: half an escaped emoji, and a rating that is not a number.
+    rows = [("a.jsonl.gz", 1, '{"text": "ok \\ud83d", "rating": NaN}'), ("a.jsonl.gz", 2, '{"rating": null}')]
+    parsed = parse_review_lines(spark.createDataFrame(rows, "file_name string, line_no long, line string")).orderBy("line_no").collect()
+    assert parsed[0].text == "ok \ufffd" and parsed[0].rating != parsed[0].rating
+    assert parsed[1].rating is None
 
 
 def test_parse_review_lines_keeps_only_objects_of_jsonl_gz_files(spark):
