@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 PROFILE = 300
+TEXTS_AT_ONCE = 64
 UNKNOWN = "und"
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 
@@ -32,6 +33,14 @@ def letter_grams(text: str | None) -> np.ndarray:
     return np.concatenate((letters[letters != 32], pairs, pairs[:-1] << 21 | letters[2:]))
 
 
+def count_grams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams of all ``texts`` and their counts, a few texts in memory at a time."""
+    parts = [np.unique(np.concatenate([letter_grams(text) for text in texts[i : i + TEXTS_AT_ONCE]]), return_counts=True)
+             for i in range(0, len(texts), TEXTS_AT_ONCE)]
+    grams, places = np.unique(np.concatenate([grams for grams, _ in parts]), return_inverse=True)
+    return grams, np.bincount(places, np.concatenate([counts for _, counts in parts])).astype(np.int64)
+
+
 def ranked_grams(text: str | None, size: int = PROFILE) -> np.ndarray:
     """The most frequent n-grams of ``text``, the most frequent first."""
     grams, counts = np.unique(letter_grams(text), return_counts=True)
@@ -47,7 +56,7 @@ def learn_profiles(docs: DataFrame, size: int = PROFILE) -> dict[str, list[int]]
             langs = np.array(batch.column("lang").to_pylist(), object)
             for lang in set(langs):
                 texts = batch.column("text").take(pa.array(np.flatnonzero(langs == lang))).to_pylist()
-                grams, counts = np.unique(np.concatenate([letter_grams(text) for text in texts]), return_counts=True)
+                grams, counts = count_grams(texts)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([lang] * len(grams), pa.string()), pa.array(grams), pa.array(counts)], ["lang", "gram", "n"])
 
