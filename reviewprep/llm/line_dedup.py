@@ -14,8 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewprep.llm.components import link_groups, shared_buckets
-from reviewprep.llm.texts import small_side, text_key
-from reviewprep.session import checkpoint_root
+from reviewprep.llm.texts import small_side, text_key, written
 
 # Of pairs with a similarity of 0.8, 98.3 % share three of six values; of those with 0.9, 99.9 %.
 SIGNATURE = 6
@@ -23,7 +22,7 @@ SHARED = 3
 # A shingle of the signature begins at a word, or at a character of a script without spaces.
 SIGNED = "(?=(?:^| |[⺀-￿])(.{1,16}))"
 SHINGLE = 8
-SIMILARITY = 0.8
+PERCENT = 80
 
 
 def lines_of(docs: DataFrame) -> DataFrame:
@@ -60,34 +59,32 @@ def similar_lines(docs: DataFrame, signed: DataFrame) -> DataFrame:
     has the line_id and values of every line."""
     buckets = signed.select(F.explode(band_keys(F.col("values"))).alias("bucket"), F.col("line_id").alias("id"))
     members = shared_buckets(buckets).distinct()
-    wanted = members.select(F.col("id").alias("line_id")).distinct().checkpoint()
+    wanted = members.select(F.col("id").alias("line_id")).distinct().transform(written)
     texts = lines_of(docs).select("line_id", "line").join(small_side(wanted), "line_id").dropDuplicates(["line_id"])
-    texts = texts.select("line_id", F.encode("line", "UTF-16BE").alias("characters")).checkpoint()
+    texts = texts.select("line_id", F.encode("line", "UTF-16BE").alias("characters")).transform(written)
 
     def verify(pairs: DataFrame) -> DataFrame:
         for side in ("a", "b"):
             pairs = pairs.join(texts.select(F.col("line_id").alias(side), F.col("characters").alias(f"of_{side}")), side)
-        sets = pairs.select(
-            "a", "b", character_shingles(F.col("of_a")).alias("set_a"), character_shingles(F.col("of_b")).alias("set_b"))
-        shared = sets.select("a", "b", (F.size("set_a") + F.size("set_b")).alias("total"),
-                             F.size(F.array_intersect("set_a", "set_b")).alias("shared"))
-        return shared.where(F.col("shared") >= SIMILARITY * (F.col("total") - F.col("shared")))
+        sets = F.struct(character_shingles(F.col("of_a")).alias("a"), character_shingles(F.col("of_b")).alias("b"))
+        # As an array's element, the sets are built once, however often the condition names them.
+        return pairs.where(F.exists(F.array(sets), lambda of: (100 + PERCENT) * F.size(F.array_intersect(of["a"], of["b"]))
+                                    >= PERCENT * (F.size(of["a"]) + F.size(of["b"])))).select("a", "b")
 
     return link_groups(members, verify)
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """The lines of ``docs`` to be dropped: doc_id, text_key and dropped, their places."""
-    checkpoint_root(docs.sparkSession)
-    lines = lines_of(docs).select("doc_id", "text_key", "at", "line_id", line_signature(F.col("line")).alias("values")).checkpoint()
+    lines = lines_of(docs).select("doc_id", "text_key", "at", "line_id", line_signature(F.col("line")).alias("values")).transform(written)
     similar = similar_lines(docs, lines.select("line_id", "values"))
     counts = lines.groupBy("line_id").agg(F.min("doc_id").alias("first_doc"), F.count("*").alias("n"))
     groups = counts.join(similar, F.col("line_id") == F.col("id"), "left").where("n > 1 OR component IS NOT NULL").select(
-        "line_id", "first_doc", F.coalesce("component", "line_id").alias("component")).checkpoint()
-    keepers = groups.groupBy("component").agg(F.min("first_doc").alias("keeper")).checkpoint()
-    groups = groups.join(keepers, "component").select("line_id", "component", "keeper").checkpoint()
+        "line_id", "first_doc", F.coalesce("component", "line_id").alias("component")).transform(written)
+    keepers = groups.groupBy("component").agg(F.min("first_doc").alias("keeper")).transform(written)
+    groups = groups.join(keepers, "component").select("line_id", "component", "keeper").transform(written)
     repeated = lines.drop("values").join(groups, "line_id")
-    first = repeated.where("doc_id = keeper").groupBy("component").agg(F.min("at").alias("kept_at")).checkpoint()
+    first = repeated.where("doc_id = keeper").groupBy("component").agg(F.min("at").alias("kept_at")).transform(written)
     kept = (F.col("doc_id") == F.col("keeper")) & (F.col("at") == F.col("kept_at"))
     return repeated.join(first, "component").where(~kept).groupBy("doc_id", "text_key").agg(F.collect_set("at").alias("dropped"))
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from reviewprep.llm.components import link_groups, shared_buckets
 from reviewprep.llm.shingles import band_keys, fewest_matches, shingle_set, signature
-from reviewprep.session import checkpoint_root
+from reviewprep.llm.texts import written
 
 # 45 bands of 6: of the pairs with a similarity of 0.8, one in 900,000 agrees on no band.
 BANDS, BAND_ROWS = 45, 6
@@ -126,7 +126,7 @@ def settle_blocks(open_rows: DataFrame, texts: DataFrame, words: int, percent: i
     blocks = lambda size: (F.sum(size) / BLOCK_SHINGLES + 1).cast("int")
     lots = rows.groupBy("bucket").agg(
         blocks(F.col("n_shingles")).alias("lots"), blocks(F.when(outside, F.col("n_shingles")).otherwise(0)).alias("apart_lots"))
-    rows = rows.join(lots.checkpoint(), "bucket")
+    rows = rows.join(lots.transform(written), "bucket")
     own = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     sides = rows.select("bucket", "id", "component", own("lots").alias("lot"), every("apart_lots").alias("apart_lot"), F.lit(False).alias("apart"))
@@ -146,12 +146,11 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
     nothing. doc_id is taken to be unique; rows that share one count as one document, and a
     row without one is kept for itself. An empty table gives an empty result.
     """
-    checkpoint_root(docs.sparkSession)
-    measured = document_shingles(docs, words).checkpoint()
+    measured = document_shingles(docs, words).transform(written)
     known = measured.where("doc_id IS NOT NULL AND n_shingles > 0")
     same = ["n_shingles", "same_1", "same_2"]
-    first = known.groupBy(*same).agg(F.min("doc_id").alias("first")).checkpoint()
-    one_each = known.join(first.select(F.col("first").alias("doc_id")), "doc_id").dropDuplicates(["doc_id"]).checkpoint()
+    first = known.groupBy(*same).agg(F.min("doc_id").alias("first")).transform(written)
+    one_each = known.join(first.select(F.col("first").alias("doc_id")), "doc_id").dropDuplicates(["doc_id"]).transform(written)
     members = shared_buckets(one_each.select(F.explode("bands").alias("bucket"), F.col("doc_id").alias("id")))
     texts = docs.select(F.col("doc_id").cast("long"), "text")
 
@@ -161,12 +160,12 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
         return pairs
 
     def verify(pairs: DataFrame) -> DataFrame:
-        likely = prune_pairs(beside(pairs, one_each, "values"), percent).checkpoint()
+        likely = prune_pairs(beside(pairs, one_each, "values"), percent).transform(written)
         return verify_pairs(beside(likely, texts, "text"), words, percent)
 
     def settle(open_rows: DataFrame) -> DataFrame:
         few = texts.join(open_rows.select(F.col("id").alias("doc_id")).distinct(), "doc_id").join(
-            one_each.select("doc_id", "n_shingles"), "doc_id").withColumnRenamed("doc_id", "id").checkpoint()
+            one_each.select("doc_id", "n_shingles"), "doc_id").withColumnRenamed("doc_id", "id").transform(written)
         return settle_blocks(open_rows, few, words, percent)
 
     groups = link_groups(members, verify, settle)

@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reviewprep.session import new_work_dir
+
 # Words are runs of ASCII letters, digits and any character beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -40,6 +42,17 @@ def text_key(text: Column) -> Column:
     return F.xxhash64(F.coalesce(text, F.lit("")), text.isNull())
 
 
+def written(df: DataFrame) -> DataFrame:
+    """``df`` as a table in the shared working folder, so that a lost executor costs one step.
+
+    Unlike ``checkpoint()``, it gives the next plan the size of the files. An estimate carried
+    through every step of a loop of joins multiplies until planning takes longer than the work.
+    """
+    path = new_work_dir(df.sparkSession, "step")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def small_side(df: DataFrame, rows: int | None = None) -> DataFrame:
     """``df`` marked for broadcast if it has ``BROADCAST_ROWS`` rows at most, else unmarked."""
     rows = df.count() if rows is None else rows
