@@ -16,8 +16,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     Every round, each node points to its first neighbour, pointers are followed one step
     further, and the links are drawn anew between what the nodes point to. "First" goes by
     number in every other round, which folds up a hub with its copies at once, and by a new
-    hash in the others, which shortens chains. Rounds are written to the shared working folder, so
-    a lost executor costs one round at most.
+    hash in the others, which shortens chains. Rounds are written to the shared working folder,
+    so a lost executor costs one round at most.
     """
     links = links.where("a != b").select("a", "b").distinct().transform(written)
     found, turn = None, 0
