@@ -22,6 +22,7 @@ SHARED = 3
 # A shingle of the signature begins at a word, or at a character of a script without spaces.
 SIGNED = "(?=(?:^| |[⺀-￿])(.{1,16}))"
 SHINGLE = 8
+COMPARED = rf"(?s)(?=(.{{{SHINGLE}}}|^.{{1,{SHINGLE - 1}}}\z))"
 PERCENT = 80
 
 
@@ -47,29 +48,42 @@ def band_keys(values: Column) -> Column:
     return F.array_compact(F.array(*keys))
 
 
-def character_shingles(characters: Column) -> Column:
-    """The set of runs of ``SHINGLE`` characters of a line in UTF-16, as hashes."""
-    last = F.greatest(F.octet_length(characters) / 2 - SHINGLE, F.lit(0)).cast("int")
-    runs = F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(F.substring(characters, i * 2 + 1, F.lit(2 * SHINGLE))))
-    return F.array_distinct(runs)
+def character_shingles(line: Column) -> Column:
+    """The set of runs of ``SHINGLE`` characters of ``line`` as hashes; a shorter line is one run."""
+    return F.array_distinct(F.transform(F.regexp_extract_all(line, F.lit(COMPARED), F.lit(1)), lambda x: F.xxhash64(x)))
+
+
+def line_buckets(signed: DataFrame) -> DataFrame:
+    """bucket and id for each ``SHARED`` values of a line that other lines have too. ``signed``
+    has one row for each distinct line: line_id and values.
+
+    A value that only one line has can't help to pair it, so such values go first. That leaves
+    most lines of a corpus without a bucket.
+    """
+    values = signed.select("line_id", F.explode("values").alias("value"))
+    common = values.groupBy("value").count().where("count > 1").select("value").transform(written)
+    left = values.join(small_side(common), "value").groupBy("line_id").agg(F.sort_array(F.collect_list("value")).alias("values"))
+    return left.select(F.explode(band_keys(F.col("values"))).alias("bucket"), F.col("line_id").alias("id")).transform(written)
 
 
 def similar_lines(docs: DataFrame, signed: DataFrame) -> DataFrame:
     """Groups of lines that differ but are similar: id (a line_id) and component. ``signed``
-    has the line_id and values of every line."""
-    buckets = signed.select(F.explode(band_keys(F.col("values"))).alias("bucket"), F.col("line_id").alias("id"))
-    members = shared_buckets(buckets).distinct()
+    has the line_id and values of every distinct line."""
+    members = shared_buckets(line_buckets(signed))
     wanted = members.select(F.col("id").alias("line_id")).distinct().transform(written)
     texts = lines_of(docs).select("line_id", "line").join(small_side(wanted), "line_id").dropDuplicates(["line_id"])
-    texts = texts.select("line_id", F.encode("line", "UTF-16BE").alias("characters")).transform(written)
+    texts = texts.withColumn("n", F.size(character_shingles(F.col("line")))).transform(written)
 
     def verify(pairs: DataFrame) -> DataFrame:
         for side in ("a", "b"):
-            pairs = pairs.join(texts.select(F.col("line_id").alias(side), F.col("characters").alias(f"of_{side}")), side)
-        sets = F.struct(character_shingles(F.col("of_a")).alias("a"), character_shingles(F.col("of_b")).alias("b"))
-        # As an array's element, the sets are built once, however often the condition names them.
-        return pairs.where(F.exists(F.array(sets), lambda of: (100 + PERCENT) * F.size(F.array_intersect(of["a"], of["b"]))
-                                    >= PERCENT * (F.size(of["a"]) + F.size(of["b"])))).select("a", "b")
+            sizes = texts.select(F.col("line_id").alias(side), F.col("n").alias(f"n_{side}"))
+            pairs = pairs.join(sizes, side)
+        # Sets that differ more in size can't be similar enough.
+        pairs = pairs.where(100 * F.least("n_a", "n_b") >= PERCENT * F.greatest("n_a", "n_b")).transform(written)
+        for side in ("a", "b"):
+            pairs = pairs.join(texts.select(F.col("line_id").alias(side), F.col("line").alias(f"line_{side}")), side)
+        shared = F.size(F.array_intersect(character_shingles(F.col("line_a")), character_shingles(F.col("line_b"))))
+        return pairs.where((100 + PERCENT) * shared >= PERCENT * (F.col("n_a") + F.col("n_b"))).select("a", "b")
 
     return link_groups(members, verify)
 
@@ -77,9 +91,10 @@ def similar_lines(docs: DataFrame, signed: DataFrame) -> DataFrame:
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """The lines of ``docs`` to be dropped: doc_id, text_key and dropped, their places."""
     lines = lines_of(docs).select("doc_id", "text_key", "at", "line_id", line_signature(F.col("line")).alias("values")).transform(written)
-    similar = similar_lines(docs, lines.select("line_id", "values"))
-    counts = lines.groupBy("line_id").agg(F.min("doc_id").alias("first_doc"), F.count("*").alias("n"))
-    groups = counts.join(similar, F.col("line_id") == F.col("id"), "left").where("n > 1 OR component IS NOT NULL").select(
+    distinct = lines.groupBy("line_id").agg(
+        F.min("doc_id").alias("first_doc"), F.count("*").alias("n"), F.first("values").alias("values")).transform(written)
+    similar = similar_lines(docs, distinct.select("line_id", "values"))
+    groups = distinct.join(similar, F.col("line_id") == F.col("id"), "left").where("n > 1 OR component IS NOT NULL").select(
         "line_id", "first_doc", F.coalesce("component", "line_id").alias("component")).transform(written)
     keepers = groups.groupBy("component").agg(F.min("first_doc").alias("keeper")).transform(written)
     groups = groups.join(keepers, "component").select("line_id", "component", "keeper").transform(written)
