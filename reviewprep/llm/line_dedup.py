@@ -24,6 +24,8 @@ SIGNED = "(?=(?:^| |[⺀-
 SHINGLE = 8
 COMPARED = rf"(?s)(?=(.{{{SHINGLE}}}|^.{{1,{SHINGLE - 1}}}\z))"
 PERCENT = 80
+# A line's shingles are marked in this many 64-bit words.
+MARKS = 12
 
 
 def lines_of(docs: DataFrame) -> DataFrame:
@@ -66,24 +68,43 @@ def line_buckets(signed: DataFrame) -> DataFrame:
     return left.select(F.explode(band_keys(F.col("values"))).alias("bucket"), F.col("line_id").alias("id")).transform(written)
 
 
+def shingle_marks(texts: DataFrame) -> DataFrame:
+    """line_id, n (the size of its shingle set) and marks: a bit for each place, of 64 times
+    ``MARKS``, that a shingle of the line hashes to. ``texts`` has line_id and line."""
+    shingles = texts.select("line_id", F.explode(character_shingles(F.col("line"))).alias("shingle"))
+    place = F.pmod("shingle", F.lit(64 * MARKS)).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place % 64)
+    words = [F.bit_or(F.when(F.floor(place / 64) == i, bit).otherwise(F.lit(0).cast("long"))).alias(f"m{i}") for i in range(MARKS)]
+    return shingles.groupBy("line_id").agg(F.count("*").alias("n"), *words)
+
+
+def may_be_similar() -> Column:
+    """Whether two lines (n_a, m0_a and so on, and the same with b) may share enough shingles.
+    A mark that only one line has stands for a shingle that the other lacks."""
+    most = []
+    for one, other in ("ab", "ba"):
+        lacking = sum(F.bit_count(F.col(f"m{i}_{one}").bitwiseAND(F.bitwise_not(f"m{i}_{other}"))) for i in range(MARKS))
+        most.append(F.col(f"n_{one}") - lacking)
+    return (100 + PERCENT) * F.least(*most) >= PERCENT * (F.col("n_a") + F.col("n_b"))
+
+
 def similar_lines(docs: DataFrame, signed: DataFrame) -> DataFrame:
     """Groups of lines that differ but are similar: id (a line_id) and component. ``signed``
     has the line_id and values of every distinct line."""
     members = shared_buckets(line_buckets(signed))
     wanted = members.select(F.col("id").alias("line_id")).distinct().transform(written)
-    texts = lines_of(docs).select("line_id", "line").join(small_side(wanted), "line_id").dropDuplicates(["line_id"])
-    texts = texts.withColumn("n", F.size(character_shingles(F.col("line")))).transform(written)
+    texts = lines_of(docs).select("line_id", "line").join(small_side(wanted), "line_id").dropDuplicates(["line_id"]).transform(written)
+    marks = shingle_marks(texts).transform(written)
 
-    def verify(pairs: DataFrame) -> DataFrame:
-        for side in ("a", "b"):
-            sizes = texts.select(F.col("line_id").alias(side), F.col("n").alias(f"n_{side}"))
-            pairs = pairs.join(sizes, side)
-        # Sets that differ more in size can't be similar enough.
-        pairs = pairs.where(100 * F.least("n_a", "n_b") >= PERCENT * F.greatest("n_a", "n_b")).transform(written)
+    def beside(pairs: DataFrame, table: DataFrame) -> DataFrame:
         for side in ("a", "b"):
-            pairs = pairs.join(texts.select(F.col("line_id").alias(side), F.col("line").alias(f"line_{side}")), side)
+            pairs = pairs.join(table.select(*[F.col(c).alias(side if c == "line_id" else f"{c}_{side}") for c in table.columns]), side)
+        return pairs
+
+    def verify(pairs: DataFrame) -> DataFrame:
+        likely = beside(pairs, marks).where(may_be_similar()).select("a", "b", "n_a", "n_b").transform(written)
         shared = F.size(F.array_intersect(character_shingles(F.col("line_a")), character_shingles(F.col("line_b"))))
-        return pairs.where((100 + PERCENT) * shared >= PERCENT * (F.col("n_a") + F.col("n_b"))).select("a", "b")
+        return beside(likely, texts).where((100 + PERCENT) * shared >= PERCENT * (F.col("n_a") + F.col("n_b"))).select("a", "b")
 
     return link_groups(members, verify)
 
