@@ -1,9 +1,10 @@
 """Remove lines that repeat, exactly or nearly, anywhere in a corpus.
 
 A line's MinHash signature is its smallest few hashes over the character shingles that begin
-at its words. Lines that share three of these values are candidates, and the Jaccard similarity
-of all their character shingles decides. One line of each connected group stays: the first of
-the document with the smallest id.
+at its words. A line with few words has a signature over all its character shingles instead, and
+one in between has both. Lines that share three values of a signature are candidates, and the
+Jaccard similarity of all their character shingles decides. One line of each connected group
+stays: the first of the document with the smallest id.
 """
 
 from __future__ import annotations
@@ -21,6 +22,9 @@ SIGNATURE = 6
 SHARED = 3
 # A shingle of the signature begins at a word, or at a character of a script without spaces.
 SIGNED = "(?=(?:^| |[⺀-￿])(.{1,16}))"
+# Lines with so few word starts are signed by all their shingles, those with so many by the
+# word starts. An edit moves a line by a few word starts only, so both kinds overlap.
+BY_CHARACTER_TO, BY_WORD_FROM = 16, 9
 SHINGLE = 8
 COMPARED = rf"(?s)(?=(.{{{SHINGLE}}}|^.{{1,{SHINGLE - 1}}}\z))"
 PERCENT = 80
@@ -37,10 +41,24 @@ def lines_of(docs: DataFrame) -> DataFrame:
     return lines.withColumn("line_id", F.xxhash64("line"))
 
 
-def line_signature(line: Column) -> Column:
-    """The smallest hashes of the shingles that begin at the words of ``line``."""
-    shingles = F.regexp_extract_all(line, F.lit(SIGNED), F.lit(1))
-    return F.slice(F.sort_array(F.array_distinct(F.transform(shingles, lambda x: F.xxhash64(x)))), 1, SIGNATURE)
+def sign_lines(lines: DataFrame) -> DataFrame:
+    """``lines`` with ``signatures``: the smallest hashes of the shingles that begin at the words
+    of ``line``, and those of all its shingles. One that does not apply to the line is null.
+
+    Of n shingles, a similar line lacks ``n * (100 - PERCENT) / 100`` at most, so the smallest
+    ``SHARED`` common ones are among that many more. With fewer than ``SHARED`` shingles, only
+    an equal set is similar: all values then stand for the whole set.
+    """
+    starts = F.regexp_extract_all("line", F.lit(SIGNED), F.lit(1))
+    lines = lines.withColumn("starts", F.array_distinct(F.transform(starts, lambda x: F.xxhash64(x))))
+    few = F.size("starts") <= BY_CHARACTER_TO
+    lines = lines.withColumn("shingles", F.when(few, F.sort_array(character_shingles(F.col("line")))))
+    n = F.size("shingles")
+    needed = F.least(F.lit(SIGNATURE), (SHARED + F.floor(n * (100 - PERCENT) / 100)).cast("int"))
+    whole = F.transform(F.sequence(F.lit(1), F.lit(SHARED)), lambda i: F.xxhash64("shingles", i))
+    by_character = F.when(few & (n < SHARED), F.sort_array(whole)).when(few, F.slice("shingles", 1, needed))
+    by_word = F.when(F.size("starts") >= BY_WORD_FROM, F.slice(F.sort_array("starts"), 1, SIGNATURE))
+    return lines.withColumn("signatures", F.array(by_word, by_character)).drop("starts", "shingles")
 
 
 def band_keys(values: Column) -> Column:
@@ -57,14 +75,16 @@ def character_shingles(line: Column) -> Column:
 
 def line_buckets(signed: DataFrame) -> DataFrame:
     """bucket and id for each ``SHARED`` values of a line that other lines have too. ``signed``
-    has one row for each distinct line: line_id and values.
+    has one row for each distinct line: line_id and signatures.
 
     A value that only one line has can't help to pair it, so such values go first. That leaves
     most lines of a corpus without a bucket.
     """
-    values = signed.select("line_id", F.explode("values").alias("value"))
-    common = values.groupBy("value").count().where("count > 1").select("value").transform(written)
-    left = values.join(small_side(common), "value").groupBy("line_id").agg(F.sort_array(F.collect_list("value")).alias("values"))
+    values = signed.select("line_id", F.posexplode("signatures").alias("kind", "values")).select(
+        "line_id", "kind", F.explode("values").alias("value"))
+    common = values.groupBy("kind", "value").count().where("count > 1").select("kind", "value").transform(written)
+    left = values.join(small_side(common), ["kind", "value"]).groupBy("line_id", "kind").agg(
+        F.sort_array(F.collect_list("value")).alias("values"))
     return left.select(F.explode(band_keys(F.col("values"))).alias("bucket"), F.col("line_id").alias("id")).transform(written)
 
 
@@ -90,7 +110,7 @@ def may_be_similar() -> Column:
 
 def similar_lines(docs: DataFrame, signed: DataFrame) -> DataFrame:
     """Groups of lines that differ but are similar: id (a line_id) and component. ``signed``
-    has the line_id and values of every distinct line."""
+    has the line_id and signatures of every distinct line."""
     members = shared_buckets(line_buckets(signed))
     wanted = members.select(F.col("id").alias("line_id")).distinct().transform(written)
     texts = lines_of(docs).select("line_id", "line").join(small_side(wanted), "line_id").dropDuplicates(["line_id"]).transform(written)
@@ -111,15 +131,15 @@ def similar_lines(docs: DataFrame, signed: DataFrame) -> DataFrame:
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """The lines of ``docs`` to be dropped: doc_id, text_key and dropped, their places."""
-    lines = lines_of(docs).select("doc_id", "text_key", "at", "line_id", line_signature(F.col("line")).alias("values")).transform(written)
+    lines = sign_lines(lines_of(docs)).drop("line").transform(written)
     distinct = lines.groupBy("line_id").agg(
-        F.min("doc_id").alias("first_doc"), F.count("*").alias("n"), F.first("values").alias("values")).transform(written)
-    similar = similar_lines(docs, distinct.select("line_id", "values"))
+        F.min("doc_id").alias("first_doc"), F.count("*").alias("n"), F.first("signatures").alias("signatures")).transform(written)
+    similar = similar_lines(docs, distinct.select("line_id", "signatures"))
     groups = distinct.join(similar, F.col("line_id") == F.col("id"), "left").where("n > 1 OR component IS NOT NULL").select(
         "line_id", "first_doc", F.coalesce("component", "line_id").alias("component")).transform(written)
     keepers = groups.groupBy("component").agg(F.min("first_doc").alias("keeper")).transform(written)
     groups = groups.join(keepers, "component").select("line_id", "component", "keeper").transform(written)
-    repeated = lines.drop("values").join(groups, "line_id")
+    repeated = lines.drop("signatures").join(groups, "line_id")
     first = repeated.where("doc_id = keeper").groupBy("component").agg(F.min("at").alias("kept_at")).transform(written)
     kept = (F.col("doc_id") == F.col("keeper")) & (F.col("at") == F.col("kept_at"))
     return repeated.join(first, "component").where(~kept).groupBy("doc_id", "text_key").agg(F.collect_set("at").alias("dropped"))

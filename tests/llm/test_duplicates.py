@@ -77,6 +77,28 @@ def test_repeated_and_similar_lines_go(make_docs):
     assert got == {1: f"alone one\n{line}", 2: "\nalone two", 3: "", 4: "twice", 5: " ".join(f"other{i}" for i in range(40))}
 
 
+def test_similar_lines_of_every_length_go(make_docs):
+    rng = np.random.default_rng(8)
+    shingles = lambda line: {line[i : i + 8] for i in range(max(1, len(line) - 7))}
+    rows, sizes = [], {}
+    for size in [*range(1, 21)] * 12:  # made-up lines, each with a copy that has one letter or word changed
+        letters = lambda n: "".join(chr(x) for x in rng.integers(97, 123, n))
+        words = [letters(rng.integers(5, 12)) for _ in range(size)]
+        if size == 1:
+            words = [letters(20)]
+        if size == 20:  # a script without spaces
+            words = ["".join(chr(x) for x in rng.integers(0x0E01, 0x0E2F, 90))]
+        line = " ".join(words)
+        copies = [line[:-1] + "#", line + "#", "#" + line, line + " x", " ".join([*words[:-1], letters(4)])]
+        copies = [x for x in copies if 10 * len(shingles(x) & shingles(line)) >= 8 * len(shingles(x) | shingles(line))]
+        if copies:
+            sizes[len(rows) + 1] = size
+            rows += [(len(rows), line), (len(rows) + 1, copies[rng.integers(len(copies))])]
+    left = {r.doc_id: r.text for r in drop_repeated_lines(make_docs(rows)).collect()}
+    found = {size: np.mean([left[i] == "" for i in sizes if sizes[i] == size]) for size in set(sizes.values())}
+    assert len(found) == 20 and all(found[size] == 1 for size in (1, 2)) and min(found.values()) > 0.9, found
+
+
 def test_odd_lines(odd_docs):
     got = drop_repeated_lines(odd_docs)
     assert got.columns == odd_docs.columns
