@@ -99,7 +99,9 @@ def verify_pairs(pairs: DataFrame, words: int, percent: int) -> DataFrame:
 
 def link_block(rows: pd.DataFrame, words: int, percent: int) -> pd.DataFrame:
     """The links between the rows with ``apart`` and the others, across components, by an
-    index of the others' shingles."""
+    index of the others' shingles. A few long texts may leave a block without others."""
+    if rows["apart"].all():
+        return pd.DataFrame({"a": [], "b": []}, dtype="int64")
     sets = [shingle_set(text, words) for text in rows["text"]]
     ids, components = rows["id"].to_numpy(), rows["component"].to_numpy()
     others = np.flatnonzero(~rows["apart"].to_numpy())

@@ -5,9 +5,10 @@ import re
 
 import numpy as np
 
+from reviewprep.llm import near_duplicates as near_duplicates_module
 from reviewprep.llm.components import connected_components
 from reviewprep.llm.line_dedup import drop_repeated_lines
-from reviewprep.llm.near_duplicates import near_duplicates
+from reviewprep.llm.near_duplicates import near_duplicates, settle_blocks
 from reviewprep.llm.shingles import fewest_matches, shingle_set, signature
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -49,6 +50,14 @@ def test_group_of_edited_copies_equals_brute_force(make_docs):
     assert got == brute_components(rows, 4, 80)
 
 
+def test_blocks_without_others_give_no_links(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates_module, "BLOCK_SHINGLES", 20)
+    texts = [(i, 100, " ".join(f"w{j}" for j in range(at, at + 104))) for i, at in enumerate((0, 2, 500))]
+    open_rows = spark.createDataFrame([(9, i, i, 0) for i in range(3)], "bucket long, id long, component long, main long")
+    links = settle_blocks(open_rows, spark.createDataFrame(texts, "id long, n_shingles long, text string"), 5, 80).collect()
+    assert {tuple(sorted(r)) for r in links} == {(0, 1)}
+
+
 def test_odd_documents(odd_docs):
     rows = near_duplicates(odd_docs).collect()
     assert len(rows) == odd_docs.count()
