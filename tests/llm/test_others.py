@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reviewprep.llm.languages import language_of, learn_profiles
 from reviewprep.llm.page_text import extract_main_text, main_text, train_page_model
-from reviewprep.llm.shards import assign_shards, cut_greedily, smallest_capacity
+from reviewprep.llm.shards import assign_shards, cut_evenly, cut_greedily, smallest_capacity
 from reviewprep.llm.vector_search import exact_top_k
 
 
@@ -59,6 +59,17 @@ def test_smallest_capacity_is_smallest():
         assert capacity == max(sizes) or len(cut_greedily(sizes, capacity - 1)) > 5
 
 
+def test_large_groups_leave_no_shard_empty():
+    for large in ({300: 250}, {300: 500}, {0: 500}, {999: 500}, {200: 700, 700: 400}):
+        sizes = [large.get(i, 1) for i in range(1000)]
+        starts = cut_evenly(sizes, 8)
+        loads = sorted(sum(sizes[a:b]) for a, b in zip(starts, [*starts[1:], None]))
+        assert len(loads) == 8 and loads[8 - len(large) :] == sorted(large.values())
+        assert loads[0] >= 0.6 * loads[7 - len(large)]
+    assert cut_evenly([2] * 6, 4) == [0, 1, 2, 4]
+    assert cut_evenly([5, 1, 1], 8) == [0, 1, 2] and cut_evenly([], 8) == []
+
+
 def test_top_k_equals_brute_force(spark):
     rng = np.random.default_rng(4)
     vectors = np.round(rng.normal(0, 60, (700, 12)) * rng.choice([0.2, 1, 4], (700, 1)))
