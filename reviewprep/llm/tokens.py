@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import json
 import re
+from functools import cached_property
 
 import numpy as np
 import tiktoken
+from tokenizers import Tokenizer
 
 # How such tokenizers split a text before they merge bytes: contractions, then letters, numbers
 # or other signs with a space before them, then white space.
@@ -32,17 +34,28 @@ def vocabulary_bytes(path: str) -> dict[bytes, int]:
 
 
 class TextEncoder:
-    """Encodes whole texts; strings of special tokens in a text are ordinary text."""
+    """Encodes whole texts. Where the string of an added token, such as an end-of-text mark,
+    stands in a text, it gives that token's id."""
 
     def __init__(self, path: str):
-        self.vocabulary = vocabulary_bytes(path)
+        self.path, self.vocabulary = path, vocabulary_bytes(path)
+        with open(path, encoding="utf-8") as file:
+            self.added = {token["content"]: token["id"] for token in json.load(file).get("added_tokens") or []}
+        self.vocabulary |= {token.encode(): i for token, i in self.added.items()}
         make = lambda pattern: tiktoken.Encoding(
             path, pat_str=PIECES + pattern, mergeable_ranks=self.vocabulary, special_tokens={})
         self.any_text, self.lone_spaces = make(SPACES), make(LONE_SPACES)
 
+    @cached_property
+    def with_added(self) -> Tokenizer:
+        """The tokenizer's own library: slower, but it knows how each added token is matched."""
+        return Tokenizer.from_file(self.path)
+
     def encode(self, text: str | None) -> np.ndarray:
         """The ids of ``text`` as little-endian unsigned 32-bit numbers; none for a null."""
         text = text or ""
+        if any(token in text for token in self.added):
+            return np.array(self.with_added.encode(text, add_special_tokens=False).ids, "<u4")
         encoding = self.any_text if SPACES_MEET.search(text) else self.lone_spaces
         return np.array(encoding.encode_ordinary(text), "<u4")
 

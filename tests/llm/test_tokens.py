@@ -10,12 +10,11 @@ from reviewprep.llm.token_counts import count_section_tokens
 from reviewprep.llm.tokens import TextEncoder
 
 # Made-up texts with awkward white space and signs.
-TEXTS = ["", "  a  b", " x ", "a\n\n b", "it's  'round \t\n x", "<|endoftext|> hi", "日本語 text", "x  y 12.5%", None]
+TEXTS = ["", "  a  b", " x ", "a\n\n b", "it's  'round \t\n x", "<|endoftext|> hi", "a<|endoftext|>b", "x  <|endoftext|>\n\n<|endoftext|", "日本語 text", "x  y 12.5%", None]
 
 
 def test_ids_equal_the_tokenizer(tokenizer, documents):
     encoder, own = TextEncoder(tokenizer), Tokenizer.from_file(tokenizer)
-    own.encode_special_tokens = True
     for text in TEXTS + [r.text for r in documents.limit(60).collect()]:
         ids = encoder.encode(text)
         assert ids.tolist() == own.encode(text or "", add_special_tokens=False).ids
