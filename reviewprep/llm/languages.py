@@ -73,8 +73,9 @@ def language_of(text: Column, profiles: dict[str, list[int]], size: int = PROFIL
     """A struct of lang and score for each text.
 
     The score, from 0 to 1, is how much nearer the best profile is than the next (with one
-    profile: how near it is). A text that is null, has no letter, or shares no n-gram with any
-    profile is ``und`` with score 0. Equally near profiles go to the first by name.
+    profile: how near it is). A text that is null or has no letter is ``und`` with score 0.
+    Equally near profiles go to the first by name, with score 0, also if a text shares no n-gram
+    with any.
     """
     names = sorted(profiles)
     grams = [np.array(profiles[name], np.int64) for name in names]
@@ -89,7 +90,7 @@ def language_of(text: Column, profiles: dict[str, list[int]], size: int = PROFIL
     def judge(text: str | None) -> tuple[str, float]:
         own = ranked_grams(text, size)
         far = [distance(own, known, ranks) for known, ranks in zip(ordered, orders)] if len(own) else []
-        if not far or min(far) >= 1:
+        if not far:
             return UNKNOWN, 0.0
         best = int(np.argmin(far))
         rest = min(far[:best] + far[best + 1 :], default=1.0)

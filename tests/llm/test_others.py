@@ -6,7 +6,7 @@ import re
 import numpy as np
 from pyspark.sql import functions as F
 
-from reviewprep.llm.languages import language_of, learn_profiles
+from reviewprep.llm.languages import language_of, learn_profiles, ranked_grams
 from reviewprep.llm.page_text import extract_main_text, main_text, train_page_model
 from reviewprep.llm.shards import assign_shards, cut_evenly, cut_greedily, smallest_capacity
 from reviewprep.llm.vector_search import exact_top_k
@@ -24,6 +24,13 @@ def test_held_out_accuracy(documents, odd_docs):
     assert odd_docs.select(language_of(F.col("text"), {})["lang"]).distinct().collect() == [("und",)]
 
 
+def test_letters_of_an_unknown_script_get_the_first_language(make_docs):
+    docs = make_docs([(1, "ᚠᚢᚦᚨᚱᚲ ᚷᚹ"), (2, "12 - 3"), (3, None)])
+    profiles = {"xb": ranked_grams("some words").tolist(), "xa": ranked_grams("other text").tolist()}
+    found = docs.select("doc_id", language_of(F.col("text"), profiles).alias("found")).collect()
+    assert {r.doc_id: tuple(r.found) for r in found} == {1: ("xa", 0.0), 2: ("und", 0.0), 3: ("und", 0.0)}
+
+
 def test_page_text_is_the_article(spark, small_dir):
     pages = spark.read.parquet(f"{small_dir}/pages.parquet")
     for r in pages.select("html", extract_main_text(F.col("html"), train_page_model()).alias("text")).collect():
