@@ -1,24 +1,25 @@
-"""Find license phrases and notices in documents by diagonal voting.
+"""Find license phrases and notices in documents.
 
-The hashes of all word triples (or of a whole shorter phrase) of the documents are joined to
-those of the wordings sought. A hit votes for the diagonal "place in the document minus place
-in the wording": an unbroken wording puts all its votes on one diagonal, an edited one spreads
-them over neighbouring ones. Diagonals close together are merged, and the span that they cover
-is accepted if it is no longer than the wording allows and enough of the wording is in it.
+The hashes of all word pairs of the notices, and of all word triples (or of a whole shorter
+phrase) of the phrases, are looked up in the documents. A phrase is found where all its triples
+stand on one diagonal "place in the document minus place in the wording". A pair of a notice
+only says where to look: the notice is found if enough of its words stand around there, the
+words that name the license among them. Every notice keeps a pair with as many words
+changed as that allows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewprep.llm.license_templates import NOTICES, PHRASES
 from reviewprep.llm.texts import count_words, find_grams, text_key, words_of
 
-GRAM = 3
-MERGE_WITHIN = 3
+PHRASE_GRAM, NOTICE_GRAM = 3, 2
+# The words of a notice may stand so many places before its start or after its end.
+REACH = 3
 LEAST_SHARE = 0.7
-LONGEST_SPAN = 1.5
 
 
 def wordings(spark: SparkSession, phrases: dict[str, str] | None = None,
@@ -32,45 +33,51 @@ def wordings(spark: SparkSession, phrases: dict[str, str] | None = None,
     )
 
 
-def wording_grams(sought: DataFrame, gram: int = GRAM) -> DataFrame:
+def wording_grams(sought: DataFrame) -> DataFrame:
     """Each word n-gram of each wording: gram, length, wording, label, exact, place, n_grams
-    (of its wording) and n_wording (words of its wording)."""
-    words = sought.select("wording", "label", "exact", words_of(F.col("text")).alias("words")).where(F.size("words") > 0)
-    places = F.sequence(F.lit(0), F.greatest(F.size("words") - gram, F.lit(0)))
-    return words.select("*", F.explode(places).alias("place")).select(
-        F.array_join(F.slice("words", F.col("place") + 1, gram), " ").alias("gram"),
-        F.least(F.size("words"), F.lit(gram)).alias("length"), "wording", "label", "exact", "place",
-        F.greatest(F.size("words") - gram + 1, F.lit(1)).alias("n_grams"), F.size("words").alias("n_wording"),
+    (of its wording), wanted (the words of its wording) and naming (those that its label has too)."""
+    words = sought.select("wording", "label", "exact", words_of(F.col("text")).alias("wanted")).where(F.size("wanted") > 0)
+    words = words.withColumn("gram_words", F.when(F.col("exact"), PHRASE_GRAM).otherwise(NOTICE_GRAM))
+    places = F.sequence(F.lit(0), F.greatest(F.size("wanted") - F.col("gram_words"), F.lit(0)))
+    return words.select("*", F.size(places).alias("n_grams"), F.explode(places).alias("place")).select(
+        F.array_join(F.slice("wanted", F.col("place") + 1, F.col("gram_words")), " ").alias("gram"),
+        F.least(F.size("wanted"), F.col("gram_words")).alias("length"), "wording", "label", "exact", "place", "n_grams",
+        "wanted", F.array_intersect("wanted", words_of(F.col("label"))).alias("naming"),
     )
 
 
+def word_pairs(words: Column) -> Column:
+    """Each word of ``words`` but the last with the one after it."""
+    return F.transform(F.slice(words, 1, F.size(words) - 1), lambda word, i: F.concat(word, F.lit(" "), F.get(words, i + 1)))
+
+
 def scan_licenses(docs: DataFrame, sought: DataFrame) -> DataFrame:
     """One row for each row of ``docs`` (doc_id, text, any others): doc_id, n_words, n_base
     (places of exact phrases), first_word and last_word (smallest and largest start of these),
     base_labels and labels (labels of phrases, and of all wordings found, as sorted arrays)
-    and score (the largest share of a wording found; 1 for a phrase, 0 without a find).
+    and score (the largest share of a wording found, less for each pair of its words that is
+    parted; 1 for a phrase, 0 without a find).
 
     A null or empty text has no words and no finds. Rows that repeat get equal results.
     """
     rows = docs.select("doc_id", "text", text_key(F.col("text")).alias("text_key"))
     keys = ["doc_id", "text_key"]
-    votes = find_grams(rows.select(*keys, words_of(F.col("text")).alias("words")), keys, wording_grams(sought))
-    about = ["wording", "label", "exact", "n_grams", "n_wording"]
-    diagonals = votes.groupBy(*keys, *about, (F.col("at") - F.col("place")).alias("diagonal")).agg(
-        F.collect_set("place").alias("places"), F.min("at").alias("first_at"), F.max(F.col("at") + F.col("length")).alias("end_at")
-    )
-    # Whole phrases stay places of their own; diagonals of notices run together.
-    along = Window.partitionBy(*keys, "wording").orderBy("diagonal")
-    apart = F.col("exact") | (F.col("diagonal") - F.lag("diagonal").over(along) > MERGE_WITHIN)
+    words = rows.select(*keys, words_of(F.col("text")).alias("words")).withColumn("text_words", F.col("words"))
+    votes = find_grams(words, [*keys, "text_words"], wording_grams(sought)).withColumn("start", F.col("at") - F.col("place"))
+    # Only functions that Spark compiles may see a whole text here: before others, it buffers the
+    # rows of all places of a text, each with the text.
+    first = F.greatest(F.col("start") - REACH, F.lit(0))
+    around = F.slice("text_words", first + 1, F.col("start") + F.size("wanted") + REACH - first)
+    votes = votes.withColumn("around", F.when(~F.col("exact"), around)).drop("text_words")
+    enough = F.size(F.array_except("wanted", "around")) <= (1 - LEAST_SHARE) * F.size("wanted")
+    named = F.size(F.array_except("naming", "around")) == 0
+    lost_pairs = F.size(F.array_except(word_pairs(F.col("wanted")), word_pairs(F.col("around"))))
     spans = (
-        diagonals.withColumn("apart", F.coalesce(apart, F.lit(True)).cast("int"))
-        .withColumn("span", F.sum("apart").over(along))
-        .groupBy(*keys, *about, "span")
-        .agg(F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("found"),
-             F.min("diagonal").alias("start"), (F.max("end_at") - F.min("first_at")).alias("span_words"))
-        .withColumn("share", F.col("found") / F.col("n_grams"))
-        .where(F.when(F.col("exact"), F.col("share") == 1).otherwise(
-            (F.col("share") >= LEAST_SHARE) & (F.col("span_words") <= LONGEST_SPAN * F.col("n_wording"))))
+        votes.where(F.col("exact") | (enough & named))
+        .groupBy(*keys, "wording", "label", "exact", "n_grams", "start")
+        .agg(F.size(F.collect_set("place")).alias("found"), F.first("wanted").alias("wanted"), F.first("around").alias("around"))
+        .where(~F.col("exact") | (F.col("found") == F.col("n_grams")))
+        .withColumn("share", F.when(F.col("exact"), 1.0).otherwise(1 - lost_pairs / F.size("wanted")))
     )
     phrase_start = F.when(F.col("exact"), F.col("start").cast("long"))
     found = spans.groupBy(F.col("doc_id").alias("found_id"), F.col("text_key").alias("found_key")).agg(

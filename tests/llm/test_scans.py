@@ -4,7 +4,7 @@ import re
 
 from reviewprep.llm.decontaminate import contamination, remove_contaminated
 from reviewprep.llm.license_scan import scan_licenses, wordings
-from reviewprep.llm.license_templates import PHRASES
+from reviewprep.llm.license_templates import NOTICES, PHRASES
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -71,6 +71,26 @@ def test_edited_notice_is_found(spark, make_docs):
     assert rows[2].labels == []
 
 
+def test_notices_with_one_edit_are_found(spark, make_docs):
+    texts, want = [], []
+    for label, notice in NOTICES:
+        known = words(notice)
+        for i, word in enumerate(known):  # made-up edits: a word added, left out or changed
+            edits = [[*known[:i], "other", *known[i:]], [*known[:i], *known[i + 1 :]], [*known[:i], "other", *known[i + 1 :]]]
+            # Without a word that names the license, a notice may be one of another license.
+            edits = edits[:1] if word in words(label) else edits
+            texts += [" ".join(["some", "words", "before", *edit, "and", "after"]) for edit in edits]
+            want += [label] * len(edits)
+    texts += ["Licensed under the MIT License", "Licensed under the Apache License 2.0", "Licensed under Apache License, Version 2.0"]
+    want += ["mit", "apache-2.0", "apache-2.0"]
+    texts += ["Released under the BSD License", "Licensed under CC BY 4.0"]
+    rows = {r.doc_id: r for r in scan_licenses(make_docs(list(enumerate(texts))), wordings(spark)).collect()}
+    assert [texts[i] for i, label in enumerate(want) if label not in rows[i].labels or not 0 < rows[i].score <= 1] == []
+    assert rows[len(want)].labels == [] and rows[len(want) + 1].labels == ["cc-by"]
+    whole = scan_licenses(make_docs(list(enumerate(text for _, text in NOTICES))), wordings(spark)).collect()
+    assert {r.score for r in whole} == {1.0}
+
+
 def test_odd_documents_in_license_scan(spark, odd_docs):
     assert scan_licenses(odd_docs, wordings(spark)).count() == odd_docs.count()
     assert scan_licenses(odd_docs.limit(0), wordings(spark)).collect() == []
