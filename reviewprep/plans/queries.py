@@ -20,7 +20,7 @@ from reviewprep.functions.vectors import placeholder_vector, vector_literal as v
 from reviewprep.operators import encode as enc
 from reviewprep.operators import keys, merge, prepare, split
 from reviewprep.operators.embed import PlaceholderEncoder, embed_in_batches, spread_for_compute
-from reviewprep.operators.parts import assign_parts, part_summary
+from reviewprep.operators.parts import part_summary
 from reviewprep.plans import jobs
 from reviewprep.schemas import (
     ENCODED_COLUMNS,
@@ -414,9 +414,10 @@ def parse_review_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def split_into_parts(spark: SparkSession, folder: str, n: int = 65000) -> DataFrame:
-    """Per part of n valid records: its size and first and last line."""
-    valid = raw_lines.valid_lines(read_table(spark, folder, "review_lines"))
-    return part_summary(assign_parts(valid, n))
+    """Write the valid records as gzip JSON Lines parts of n; return each part's size and first
+    and last line."""
+    lines = read_table(spark, folder, "review_lines")
+    return part_summary(jobs.split_review_dump(spark, lines, new_work_dir(spark, "parts"), n))
 
 
 def split_review_dump(spark: SparkSession, folder: str) -> DataFrame:

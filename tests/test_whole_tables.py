@@ -1,6 +1,7 @@
 """Queries without reference SQL, checked over whole tables against brute-force statements of
 their rules (Python's own JSON parser, sorted enumeration, hashlib)."""
 
+import gzip
 import hashlib
 import json
 import math
@@ -89,6 +90,14 @@ def test_split_into_parts_matches_sorted_enumeration(spark, folder):
     assert all(r.lines == n for r in summary[:-1]) and 0 < summary[-1].lines <= n
 
 
+def test_split_into_parts_writes_its_parts(spark, folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(q, "new_work_dir", lambda spark, label: f"{tmp_path}/{label}")
+    summary = {r.part_no: r.lines for r in q.split_into_parts(spark, folder, 50).collect()}
+    files = list(tmp_path.glob("parts/parts/part_no=*/*.gz"))
+    assert len(files) == len(summary) > 0
+    assert {int(f.parent.name[-6:]): gzip.decompress(f.read_bytes()).count(b"\n") for f in files} == summary
+
+
 def test_vector_literal_reads_back_as_the_placeholder(spark, folder):
     for r in q.vector_literal(spark, folder).collect():
         parsed = np.array([np.float32(x) for x in r.literal[1:-1].split(",")], dtype=np.float32)
