@@ -8,13 +8,16 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reviewprep.llm.conversations import repair_report
 from reviewprep.llm.decontaminate import contamination
 from reviewprep.llm.languages import language_of, learn_profiles
 from reviewprep.llm.license_scan import scan_licenses, wordings
 from reviewprep.llm.line_dedup import drop_repeated_lines
+from reviewprep.llm.manifest import build_manifest, row_digest
+from reviewprep.llm.mixing import mix_sources
 from reviewprep.llm.near_duplicates import near_duplicates
 from reviewprep.llm.packing import pack_documents
 from reviewprep.llm.page_text import extract_main_text, train_page_model
@@ -96,3 +99,32 @@ def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
     text = extract_main_text(F.col("html"), train_page_model())
     return read_table(spark, folder, "pages").select("page_id", "url", text.alias("text")).withColumn(
         "n_chars", F.length("text").cast("long"))
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document a mix of one and a half corpora takes. Sources weigh 5, 2
+    and 1 in turn, by name, and none is passed over more than twice."""
+    docs = read_table(spark, folder, "documents")
+    place = F.row_number().over(Window.orderBy(F.col("source").isNull(), "source")) - 1  # a row a source
+    weights = docs.select("source").distinct().select("source", F.get(F.array(*map(F.lit, (5, 2, 1))), place % 3).alias("weight"))
+    mixed = mix_sources(docs, weights, share=1.5, most=2.0)
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("repeats")).alias("taken"))
+
+
+def verified_documents(docs: DataFrame, text_found: Column) -> DataFrame:
+    """The manifest of ``docs``, each row's proof as a hash, and whether the row fits the manifest
+    with the text that was found."""
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    found = F.when(~text_found.eqNullSafe(F.col("text")), row_digest(*fields, text_found))
+    sides = F.transform("proof", lambda side: F.concat(side["left"], side["right"]))
+    return build_manifest(docs, row_digest(*fields, F.col("text")), found).select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(F.array_join(sides, ""), 256).alias("proof_sha256"), "folded_root", "verified")
+
+
+def conversation_repairs(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """The repair of each of ``conversations`` (conv_id, repeats allowed), also of those without
+    any turns left in ``turns``."""
+    report = repair_report(turns).withColumnRenamed("conv_id", "repaired")
+    nothing = {c: F.lit(0).cast("long") for c in report.columns[1:7]} | {"audit": F.lit(""), "repaired_sha256": F.sha2(F.lit(""), 256)}
+    return conversations.distinct().join(report, F.col("conv_id").eqNullSafe(F.col("repaired")), "left").select(
+        "conv_id", *[F.coalesce(c, empty).alias(c) for c, empty in nothing.items()])
