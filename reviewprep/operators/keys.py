@@ -41,6 +41,33 @@ def review_winners(encoded: DataFrame) -> DataFrame:
     return pick_winners(rows, REVIEW_KEY, REVIEW_RANK_COLUMNS).select(*ENCODED_COLUMNS)
 
 
+def part_candidates(encoded: DataFrame) -> DataFrame:
+    """What each part offers for a (user_id, asin): its encoded row ranked first, and ``offered``,
+    the number of its rows with that key. A null user_id is a key here, so that its rows count."""
+    key = ["part_no", *REVIEW_KEY]
+    return encoded.groupBy(*key).agg(
+        F.min(F.struct(*REVIEW_RANK_COLUMNS)).alias(_W), F.count(F.lit(1)).alias("offered")
+    ).select(*[F.col(c) if c in key else F.col(f"{_W}.{c}").alias(c) for c in ENCODED_COLUMNS], "offered")
+
+
+def part_product_candidates(product_text: DataFrame) -> DataFrame:
+    """What each part offers for an asin: its smallest product text, and ``offered``, the number of
+    its distinct texts."""
+    return product_text.groupBy("part_no", "asin").agg(
+        F.min("product_information").alias("product_information"), F.count(F.lit(1)).alias("offered"))
+
+
+def rejects_within_parts(candidates: DataFrame, reason: Column) -> DataFrame:
+    """Per part and key, how many offered rows are rejected whatever other parts hold: all of them
+    if the key breaks a rule (``reason``), else all but the candidate."""
+    user = F.col("user_id") if "user_id" in candidates.columns else F.lit(None).cast("string")
+    rejected = F.col("offered") - F.when(reason.isNull(), 1).otherwise(0)
+    return candidates.select(
+        "part_no", user.alias("user_id"), "asin", F.coalesce(reason, F.lit("duplicate key")).alias("reason"),
+        rejected.alias("rejected_rows"),
+    ).where("rejected_rows > 0")
+
+
 def product_winners(product_text: DataFrame) -> DataFrame:
     """Per asin, the (part_no, product_information) row with the smallest part_no, then the
     smallest text."""

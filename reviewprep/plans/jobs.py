@@ -6,19 +6,21 @@ re-running a job, or one part of it, rewrites only what it produced.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reviewprep.functions.vectors import placeholder_vector
-from reviewprep.operators.embed import Encoder, embed_in_batches, spread_for_compute
+from reviewprep.operators.embed import Encoder, embed_in_batches
 from reviewprep.operators.encode import encode_features
-from reviewprep.operators.keys import constraint_reason, product_winners, review_winners
+from reviewprep.operators.keys import constraint_reason, part_candidates, part_product_candidates, rejects_within_parts
 from reviewprep.operators.merge import count_per_part, join_reviews_items, part_files
 from reviewprep.operators.parts import assign_parts
 from reviewprep.operators.prepare import clean_reviews, prepare_reviews
-from reviewprep.operators.split import distinct_features, distinct_product_text, distinct_review_text
+from reviewprep.operators.split import count_null_cells, distinct_features, distinct_product_text, distinct_review_text
 from reviewprep.schemas import (
     ENCODED_COLUMNS,
     PART_SIZE,
@@ -29,20 +31,29 @@ from reviewprep.schemas import (
 from reviewprep.sinks.files import (
     cluster_by_part,
     read_merged_json,
+    stored_parts,
     write_merged_json,
     write_one_part,
     write_parquet_parts,
 )
-from reviewprep.session import checkpoint_root
-from reviewprep.sinks.serving import load_keyed, read_keyed
+from reviewprep.session import checkpoint_root, run_together
+from reviewprep.sinks.serving import load_keyed, read_keyed, read_rejects
 from reviewprep.sources.lines import rejected_lines, valid_lines
 from reviewprep.sources.tables import review_part_rows
 
 DATASETS = ("product", "review", "features", "full")
-SERVING_TABLES = ("review_product_metadata", "product_embeddings", "review_embeddings")
 
-PRODUCT_EMBEDDING_COLUMNS = ["asin", "product_information", "product_embedding"]
-REVIEW_EMBEDDING_COLUMNS = ["reviewerid", "asin", "reviewtext", "review_embedding"]
+_VECTOR = T.ArrayType(T.FloatType())
+_texts = lambda *names: [T.StructField(name, T.StringType()) for name in names]
+
+# The keyed serving tables: their keys and columns.
+TABLE_KEYS = {"review_product_metadata": REVIEW_KEY, "product_embeddings": PRODUCT_KEY, "review_embeddings": ["reviewerid", "asin"]}
+TABLE_SCHEMAS = {
+    "review_product_metadata": SERVING_FEATURE_SCHEMA,
+    "product_embeddings": T.StructType([*_texts("asin", "product_information"), T.StructField("product_embedding", _VECTOR)]),
+    "review_embeddings": T.StructType([*_texts("reviewerid", "asin", "reviewtext"), T.StructField("review_embedding", _VECTOR)]),
+}
+SERVING_TABLES = tuple(TABLE_KEYS)
 
 
 # --- merge -----------------------------------------------------------------------------------
@@ -50,11 +61,12 @@ REVIEW_EMBEDDING_COLUMNS = ["reviewerid", "asin", "reviewtext", "review_embeddin
 
 def merge_job(spark: SparkSession, reviews: DataFrame, items: DataFrame, out_path: str) -> DataFrame:
     """Join the reviews of every part file to product metadata and write the merged rows as
-    gzip JSON Lines per part. Returns the merged row count of each part file, taken from what
-    was written."""
-    part_reviews = review_part_rows(reviews)
-    write_merged_json(join_reviews_items(part_reviews, items), out_path)
-    return count_per_part(part_files(reviews), read_merged_json(spark, out_path))
+    gzip JSON Lines per part. A part whose rows match no product is left empty. Returns the
+    merged row count of each part file, taken from what was written."""
+    files = part_files(reviews).persist()
+    parts = [row["part_no"] for row in files.select("part_no").collect()]  # one number a part file
+    write_merged_json(join_reviews_items(review_part_rows(reviews), items), out_path, parts)
+    return count_per_part(files, read_merged_json(spark, out_path))
 
 
 # --- transform -------------------------------------------------------------------------------
@@ -73,22 +85,27 @@ def _split(encoded: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def write_transform_outputs(spark: SparkSession, encoded: DataFrame, root: str) -> None:
+def write_transform_outputs(spark: SparkSession, encoded: DataFrame, root: str, parts: Iterable[int] = ()) -> None:
     """Write the full encoded dataset, then the product text, review text and feature datasets
-    derived from what was written (so the encoding runs once). Dynamic overwrite per part."""
+    derived from what was written (so the encoding runs once). Replaces the parts with rows in
+    ``encoded``, and all of ``parts``, in each dataset."""
     root = root.rstrip("/")
-    write_parquet_parts(encoded, f"{root}/full")
-    # Clustered by part once: the three distincts below group by columns that include
-    # part_no, so they reuse this partitioning instead of shuffling again.
-    full = cluster_by_part(spark.read.parquet(f"{root}/full").select(*ENCODED_COLUMNS))
-    for name, df in _split(full).items():
-        write_parquet_parts(df, f"{root}/{name}")
+    parts = write_parquet_parts(encoded, f"{root}/full", parts)
+    full = spark.read.schema(encoded.schema).parquet(f"{root}/full").select(*ENCODED_COLUMNS)
+    if parts != stored_parts(spark, f"{root}/full"):
+        full = full.where(F.col("part_no").isin(parts))
+    # Clustered by part once: the three distincts group by columns that include part_no, so
+    # they reuse this partitioning instead of shuffling again.
+    split = _split(cluster_by_part(full))
+    run_together(*[partial(write_parquet_parts, df, f"{root}/{name}", parts) for name, df in split.items()])
 
 
 def transform_all_parts(spark: SparkSession, merged: DataFrame, root: str) -> DataFrame:
-    """Encode every merged part (each with its own statistics) and write the four datasets."""
-    write_transform_outputs(spark, transform_rows(merged), root)
-    return spark.read.parquet(f"{root.rstrip('/')}/full").select(*ENCODED_COLUMNS)
+    """Encode every merged part (each with its own statistics) and write the four datasets. They
+    stand for all parts: one that was stored before but has no rows any more is left empty."""
+    root, encoded = root.rstrip("/"), transform_rows(merged)
+    write_transform_outputs(spark, encoded, root, stored_parts(spark, f"{root}/full"))
+    return spark.read.schema(encoded.schema).parquet(f"{root}/full").select(*ENCODED_COLUMNS)
 
 
 def transform_part(spark: SparkSession, merged: DataFrame, part_no: int, root: str) -> DataFrame:
@@ -97,7 +114,7 @@ def transform_part(spark: SparkSession, merged: DataFrame, part_no: int, root: s
     root = root.rstrip("/")
     encoded = transform_rows(merged.where(F.col("part_no") == part_no))
     write_one_part(encoded, f"{root}/full", part_no)
-    full = spark.read.parquet(f"{root}/full").where(F.col("part_no") == part_no).select(*ENCODED_COLUMNS)
+    full = spark.read.schema(encoded.schema).parquet(f"{root}/full").where(F.col("part_no") == part_no).select(*ENCODED_COLUMNS)
     for name, df in _split(full).items():
         write_one_part(df, f"{root}/{name}", part_no)
     return full
@@ -124,32 +141,36 @@ def serving_features(winners: DataFrame) -> DataFrame:
 def _embed(df: DataFrame, text_col: str, out_col: str, encoder_factory: Callable[[], Encoder] | None) -> DataFrame:
     """Embed ``text_col``. Vectors always have the serving width: the placeholder by
     construction, an encoder because ``embed_in_batches`` fails the task otherwise."""
-    df = spread_for_compute(df)
     if encoder_factory is None:
         return df.withColumn(out_col, placeholder_vector(text_col))
     return embed_in_batches(df, text_col, out_col, encoder_factory)
 
 
-def product_embedding_rows(encoded: DataFrame, encoder_factory: Callable[[], Encoder] | None = None) -> tuple[DataFrame, DataFrame]:
-    """(rows to load, rejects) of the product embedding table: one winner per asin, asin
-    length checked, then embedded."""
-    winners = product_winners(distinct_product_text(encoded))
-    checked = winners.withColumn("reason", constraint_reason(None, F.col("asin")))
-    kept = checked.where(F.col("reason").isNull())
-    rows = _embed(kept, "product_information", "product_embedding", encoder_factory).select("part_no", *PRODUCT_EMBEDDING_COLUMNS)
-    rejects = checked.where(F.col("reason").isNotNull()).select("part_no", "asin", "product_information", "reason")
-    return rows, rejects
+def spread_parts(df: DataFrame, parts: int) -> DataFrame:
+    """Deal rows by part, and each part over some tasks if there are fewer parts than tasks: the
+    work on texts uses the whole cluster, and a part is still written as a few files only."""
+    spark = df.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return df.repartition(tasks, "part_no", F.pmod(F.xxhash64("asin", "user_id" if "user_id" in df.columns else "asin"), F.lit(-(-tasks // max(1, parts)))))
 
 
-def review_embedding_rows(winners: DataFrame, encoder_factory: Callable[[], Encoder] | None = None) -> tuple[DataFrame, DataFrame]:
-    """(rows to load, rejects) of the review embedding table from the review winners."""
-    base = winners.select(
-        "part_no", F.col("user_id").alias("reviewerid"), "asin", F.col("text").alias("reviewtext")
-    ).withColumn("reason", constraint_reason(F.col("reviewerid"), F.col("asin")))
-    kept = base.where(F.col("reason").isNull())
-    rows = _embed(kept, "reviewtext", "review_embedding", encoder_factory).select("part_no", *REVIEW_EMBEDDING_COLUMNS)
-    rejects = base.where(F.col("reason").isNotNull()).select("part_no", "reviewerid", "asin", "reviewtext", "reason")
-    return rows, rejects
+def serving_rows(
+    table: str, candidates: DataFrame, parts: int, encoder_factory: Callable[[], Encoder] | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """(rows to load into ``table``, rejects within parts) from the parts' candidates."""
+    if table == "review_product_metadata":
+        reason = F.when(F.col("user_id").isNull(), F.lit("null key"))
+        rows = serving_features(spread_parts(candidates.where(reason.isNull()), parts))
+    elif table == "review_embeddings":
+        reason = constraint_reason(F.col("user_id"), F.col("asin"))
+        kept = spread_parts(candidates.where(reason.isNull()).select("part_no", "user_id", "asin", "text"), parts)
+        rows = _embed(kept.select("part_no", F.col("user_id").alias("reviewerid"), "asin", F.col("text").alias("reviewtext")),
+                      "reviewtext", "review_embedding", encoder_factory)
+    else:
+        reason = constraint_reason(None, F.col("asin"))
+        rows = _embed(spread_parts(candidates.where(reason.isNull()).drop("offered"), parts),
+                      "product_information", "product_embedding", encoder_factory)
+    return rows, rejects_within_parts(candidates, reason)
 
 
 def load_serving_tables(
@@ -159,41 +180,74 @@ def load_serving_tables(
     reset: bool = False,
     encoder_factory: Callable[[], Encoder] | None = None,
     tables: tuple[str, ...] = SERVING_TABLES,
+    parts: Iterable[int] = (),
 ) -> None:
-    """Load the three serving tables from encoded rows of one or more parts.
+    """Load serving tables from encoded rows of one or more parts, in place of what was stored of
+    these parts, and write beside them which rows each part rejects and why.
 
-    The review feature and review embedding tables share one winner per (user_id, asin), so
-    a rating and a text never come from different reviews.
+    Name the parts in ``parts`` if some may have no rows any more. The review feature and review
+    embedding tables share one winner per (user_id, asin), so a rating and a text never come from
+    different reviews.
     """
-    root = root.rstrip("/")
-    winners = review_winners(encoded)
-    if "review_product_metadata" in tables and "review_embeddings" in tables:
-        winners = winners.persist()
-    if "review_product_metadata" in tables:
-        features = serving_features(winners)
-        load_keyed(spark, features, f"{root}/review_product_metadata", REVIEW_KEY,
-                   ["part_no", *[c for c in features.columns if c != "part_no"]], reset, unique=True)
-    if "review_embeddings" in tables:
-        rows, _ = review_embedding_rows(winners, encoder_factory)
-        load_keyed(spark, rows, f"{root}/review_embeddings", ["reviewerid", "asin"],
-                   ["part_no", "reviewtext", "review_embedding"], reset, unique=True)
-    if "product_embeddings" in tables:
-        rows, _ = product_embedding_rows(encoded, encoder_factory)
-        load_keyed(spark, rows, f"{root}/product_embeddings", PRODUCT_KEY,
-                   ["part_no", "product_information", "product_embedding"], reset, unique=True)
-    winners.unpersist()
+    root, parts = root.rstrip("/"), list(parts)
+
+    def load(names: list[str], candidates: DataFrame) -> None:
+        candidates = candidates.persist()
+        count = len(candidates.select("part_no").distinct().collect())  # part numbers, never rows
+
+        def write(table: str) -> None:
+            rows, rejects = serving_rows(table, candidates, count, encoder_factory)
+            for path, df in ((f"{root}/{table}", rows), (f"{root}/rejects/{table}", cluster_by_part(rejects))):
+                load_keyed(spark, df, path, [], df.columns, reset, unique=True, parts=parts)
+
+        run_together(*[partial(write, name) for name in names])
+        candidates.unpersist()
+
+    of_reviews = [name for name in tables if name != "product_embeddings"]
+    of_products = [name for name in tables if name == "product_embeddings"]
+    run_together(*[
+        partial(load, names, candidates)
+        for names, candidates in ((of_reviews, part_candidates(encoded)), (of_products, part_product_candidates(distinct_product_text(encoded))))
+        if names
+    ])
 
 
 def read_serving_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     """A served table, each key resolved to its earliest part."""
+    schema = TABLE_SCHEMAS[table]
+    return read_keyed(spark, f"{root.rstrip('/')}/{table}", TABLE_KEYS[table], schema.names, schema)
+
+
+def read_serving_rejects(spark: SparkSession, root: str, tables: tuple[str, ...] = SERVING_TABLES) -> DataFrame:
+    """Every row that was offered to a serving table and is not served, with the reason: counted by
+    serving_table, part_no, user_id (null for products), asin and reason."""
     root = root.rstrip("/")
-    if table == "review_product_metadata":
-        return read_keyed(spark, f"{root}/{table}", REVIEW_KEY, [f.name for f in SERVING_FEATURE_SCHEMA.fields])
-    if table == "product_embeddings":
-        return read_keyed(spark, f"{root}/{table}", PRODUCT_KEY, PRODUCT_EMBEDDING_COLUMNS)
-    if table == "review_embeddings":
-        return read_keyed(spark, f"{root}/{table}", ["reviewerid", "asin"], REVIEW_EMBEDDING_COLUMNS)
-    raise ValueError(f"unknown serving table {table}")
+    rejects = [
+        read_rejects(spark, f"{root}/rejects/{table}", f"{root}/{table}", TABLE_KEYS[table], TABLE_SCHEMAS[table])
+        .select(F.lit(table).alias("serving_table"), "*")
+        for table in tables
+    ]
+    return reduce(DataFrame.unionByName, rejects)
+
+
+def reload_part(
+    spark: SparkSession,
+    reviews: DataFrame,
+    items: DataFrame,
+    part_no: int,
+    root: str,
+    encoder_factory: Callable[[], Encoder] | None = None,
+) -> DataFrame:
+    """Put a corrected part in place of its old version: merged rows, the four transformed datasets
+    (with statistics fitted anew) and all serving tables, under ``root``. Other parts stay as they
+    were. ``reviews`` holds the part's rows, maybe none. Returns the number of missing cells in
+    its feature rows."""
+    root = root.rstrip("/")
+    merged = join_reviews_items(reviews.where(F.col("part_no") == part_no), items)
+    write_one_part(merged, f"{root}/merged", part_no, "json", compression="gzip")
+    full = transform_part(spark, read_merged_json(spark, f"{root}/merged"), part_no, f"{root}/cleaned")
+    load_serving_tables(spark, full, f"{root}/serving", encoder_factory=encoder_factory, parts=[part_no])
+    return count_null_cells(read_cleaned(spark, f"{root}/cleaned", part_no))
 
 
 # --- raw dumps -------------------------------------------------------------------------------

@@ -11,8 +11,11 @@ import os
 import tempfile
 import uuid
 import zipfile
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
+from pyspark.util import inheritable_thread_target
 
 # Settings the jobs rely on: UTC calendar fields, adaptive execution (runtime broadcast
 # decisions from measured sizes, skew-join splitting, partition coalescing) and dynamic
@@ -96,3 +99,12 @@ def set_job_conf(spark: SparkSession) -> None:
     """Apply the settings a job needs on an existing session (time zone, overwrite mode)."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+
+
+def run_together(*jobs: Callable[[], object], at_once: int = 4) -> None:
+    """Run independent Spark jobs side by side, so that small ones do not wait for each other.
+    All of them end before this returns; the first error is raised then."""
+    with ThreadPoolExecutor(at_once) as pool:
+        running = [pool.submit(inheritable_thread_target(job)) for job in jobs]
+    for job in running:
+        job.result()

@@ -1,13 +1,16 @@
 """File sinks partitioned by part_no.
 
 Writes use dynamic partition overwrite, so rewriting some parts leaves the others as they
-were. Rewriting a single part targets that part's folder with a plain overwrite, so a part
-that comes out empty leaves an empty folder rather than stale rows.
+were. Spark replaces only parts that have rows, so a writer is told which parts it stands for;
+those that come out empty are overwritten one by one and keep no stale rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reviewprep.schemas import ITEM_MERGED, ITEM_SCHEMA, MERGED_COLUMNS, REVIEW_MERGED, REVIEW_SCHEMA
@@ -30,10 +33,23 @@ def cluster_by_part(df: DataFrame) -> DataFrame:
     return df.repartition("part_no")
 
 
-def write_partitioned(df: DataFrame, path: str, fmt: str = "parquet", **options: str) -> None:
-    """Write ``df`` partitioned by part_no, replacing only the parts present in ``df``."""
+def stored_parts(spark: SparkSession, path: str) -> list[int]:
+    """The part numbers that have a folder under ``path``; none if nothing is stored there."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = at.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    names = [status.getPath().getName() for status in fs.listStatus(at)] if fs.exists(at) else []
+    return sorted(int(name.removeprefix("part_no=")) for name in names if name.startswith("part_no="))
+
+
+def write_partitioned(
+    df: DataFrame, path: str, fmt: str = "parquet", parts: Iterable[int] = (), clustered: bool = False, **options: str
+) -> list[int]:
+    """Write ``df`` partitioned by part_no. Replaces the parts that ``df`` has rows of and all of
+    ``parts``, of which some may have none; returns both. ``clustered`` rows are written as they
+    are dealt."""
+    rows, seen = df if clustered else cluster_by_part(df), Observation()
     (
-        cluster_by_part(df)
+        rows.observe(seen, F.collect_set("part_no").alias("parts"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .options(**options)
@@ -41,6 +57,10 @@ def write_partitioned(df: DataFrame, path: str, fmt: str = "parquet", **options:
         .format(fmt)
         .save(path)
     )
+    filled = set(seen.get["parts"])
+    for part_no in sorted(set(parts) - filled):
+        write_one_part(df.limit(0), path, part_no, fmt, **options)
+    return sorted(filled | set(parts))
 
 
 def write_one_part(df: DataFrame, path: str, part_no: int, fmt: str = "parquet", **options: str) -> None:
@@ -49,9 +69,9 @@ def write_one_part(df: DataFrame, path: str, part_no: int, fmt: str = "parquet",
     rows.write.mode("overwrite").options(**options).format(fmt).save(f"{path.rstrip('/')}/part_no={int(part_no)}")
 
 
-def write_merged_json(merged: DataFrame, path: str) -> None:
+def write_merged_json(merged: DataFrame, path: str, parts: Iterable[int] = ()) -> list[int]:
     """Merged rows as gzip JSON Lines, one folder per part_no."""
-    write_partitioned(merged, path, "json", compression="gzip")
+    return write_partitioned(merged, path, "json", parts, compression="gzip")
 
 
 def read_merged_json(spark: SparkSession, path: str) -> DataFrame:
@@ -59,6 +79,6 @@ def read_merged_json(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(MERGED_SCHEMA).json(path).select(*MERGED_COLUMNS)
 
 
-def write_parquet_parts(df: DataFrame, path: str) -> None:
+def write_parquet_parts(df: DataFrame, path: str, parts: Iterable[int] = ()) -> list[int]:
     """Snappy Parquet partitioned by part_no (dynamic overwrite)."""
-    write_partitioned(df, path, "parquet", compression="snappy")
+    return write_partitioned(df, path, "parquet", parts, compression="snappy")
