@@ -13,7 +13,7 @@ from reviewprep.schemas import ENCODED_COLUMNS, PART_SIZE
 from reviewprep.session import build_session
 from reviewprep.sinks.files import read_merged_json
 from reviewprep.sinks.serving import compact
-from reviewprep.sources.files import read_items, read_review_files, read_split_parts, unreadable_part_files
+from reviewprep.sources.files import read_items, read_split_parts
 from reviewprep.sources.lines import read_dump_lines
 from reviewprep.streaming.incremental import run_incremental
 
@@ -47,7 +47,7 @@ def _parser() -> argparse.ArgumentParser:
 
     st = sub.add_parser("stream", help="merge, transform and load part files as they arrive")
     st.add_argument("--landing", required=True)
-    st.add_argument("--items", required=True)
+    st.add_argument("--items", required=True, help="folder of product metadata; it may grow while the job runs")
     st.add_argument("--out", required=True)
     st.add_argument("--checkpoint", required=True)
     st.add_argument("--once", action="store_true", help="process what has landed, then stop")
@@ -66,11 +66,12 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(app_name=f"reviewprep-{args.command}")
     encoder = SentenceModelEncoder(args.model_dir) if getattr(args, "model_dir", None) else None
     if args.command == "merge":
-        read = read_split_parts if args.split else read_review_files
-        counts = jobs.merge_job(spark, read(spark, args.reviews), read_items(spark, args.items), args.out)
-        counts.write.mode("overwrite").json(f"{args.out.rstrip('/')}_part_counts")
-        if not args.split:
-            unreadable_part_files(spark, args.reviews).write.mode("overwrite").json(f"{args.out.rstrip('/')}_unreadable_parts")
+        items = read_items(spark, args.items)
+        if args.split:
+            report = jobs.merge_job(spark, read_split_parts(spark, args.reviews), items, args.out)
+        else:
+            report = jobs.merge_part_files(spark, args.reviews, items, args.out)
+        report.write.mode("overwrite").json(f"{args.out.rstrip('/')}_files")
     elif args.command == "transform":
         merged = read_merged_json(spark, args.merged)
         if args.part is None:
@@ -85,7 +86,7 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "split-dump":
         jobs.split_review_dump(spark, read_dump_lines(spark, args.lines), args.out, args.size)
     elif args.command == "stream":
-        query = run_incremental(spark, args.landing, read_items(spark, args.items), args.out, args.checkpoint,
+        query = run_incremental(spark, args.landing, args.items, args.out, args.checkpoint,
                                 encoder_factory=encoder, available_now=args.once, processing_time=args.every)
         if not args.once:
             query.awaitTermination()

@@ -38,6 +38,7 @@ from reviewprep.sinks.files import (
 )
 from reviewprep.session import checkpoint_root, run_together
 from reviewprep.sinks.serving import load_keyed, read_keyed, read_rejects
+from reviewprep.sources.files import list_part_files, read_part_files, unreadable_part_files
 from reviewprep.sources.lines import rejected_lines, valid_lines
 from reviewprep.sources.tables import review_part_rows
 
@@ -69,6 +70,27 @@ def merge_job(spark: SparkSession, reviews: DataFrame, items: DataFrame, out_pat
     return count_per_part(files, read_merged_json(spark, out_path))
 
 
+def merge_part_files(spark: SparkSession, folder: str, items: DataFrame, out_path: str) -> DataFrame:
+    """Merge all part files of ``folder``, leaving out damaged ones whole, and report what became of
+    each file: file_name, part_no, readable, error and merged_rows, counted in what was written.
+    A damaged part keeps the merged rows that an earlier, intact delivery gave it."""
+    errors = unreadable_part_files(spark, folder)
+    files = list_part_files(spark, folder).join(errors, "file_name", "left").select("file_name", "part_no", "path", "error")
+    files = files.persist()
+    intact = files.where("error IS NULL").select("path", "part_no").collect()  # one row a part file
+    parts = [row["part_no"] for row in intact]
+    if intact:
+        reviews = read_part_files(spark, [row["path"] for row in intact])
+        write_merged_json(join_reviews_items(reviews, items), out_path, parts)
+        merged = read_merged_json(spark, out_path)
+    else:
+        merged = spark.createDataFrame([], "part_no int")
+    counts = count_per_part(files.where("error IS NULL"), merged)
+    return files.join(counts, "part_no", "left").select(
+        "file_name", "part_no", F.col("error").isNull().alias("readable"), "error",
+        F.when(F.col("error").isNull(), F.col("merged_rows")).otherwise(0).alias("merged_rows"))
+
+
 # --- transform -------------------------------------------------------------------------------
 
 
@@ -97,7 +119,7 @@ def write_transform_outputs(spark: SparkSession, encoded: DataFrame, root: str,
     # Clustered by part once: the three distincts group by columns that include part_no, so
     # they reuse this partitioning instead of shuffling again.
     split = _split(cluster_by_part(full))
-    run_together(*[partial(write_parquet_parts, df, f"{root}/{name}", parts) for name, df in split.items()])
+    run_together(spark, *[partial(write_parquet_parts, df, f"{root}/{name}", parts) for name, df in split.items()])
 
 
 def transform_all_parts(spark: SparkSession, merged: DataFrame, root: str) -> DataFrame:
@@ -200,12 +222,12 @@ def load_serving_tables(
             for path, df in ((f"{root}/{table}", rows), (f"{root}/rejects/{table}", cluster_by_part(rejects))):
                 load_keyed(spark, df, path, [], df.columns, reset, unique=True, parts=parts)
 
-        run_together(*[partial(write, name) for name in names])
+        run_together(spark, *[partial(write, name) for name in names])
         candidates.unpersist()
 
     of_reviews = [name for name in tables if name != "product_embeddings"]
     of_products = [name for name in tables if name == "product_embeddings"]
-    run_together(*[
+    run_together(spark, *[
         partial(load, names, candidates)
         for names, candidates in ((of_reviews, part_candidates(encoded)), (of_products, part_product_candidates(distinct_product_text(encoded))))
         if names
