@@ -38,7 +38,7 @@ from reviewprep.sinks.files import (
 )
 from reviewprep.session import checkpoint_root, run_together
 from reviewprep.sinks.serving import load_keyed, read_keyed, read_rejects
-from reviewprep.sources.files import list_part_files, read_part_files, unreadable_part_files
+from reviewprep.sources.files import check_part_files, read_part_files
 from reviewprep.sources.lines import rejected_lines, valid_lines
 from reviewprep.sources.tables import review_part_rows
 
@@ -74,9 +74,7 @@ def merge_part_files(spark: SparkSession, folder: str, items: DataFrame, out_pat
     """Merge all part files of ``folder``, leaving out damaged ones whole, and report what became of
     each file: file_name, part_no, readable, error and merged_rows, counted in what was written.
     A damaged part keeps the merged rows that an earlier, intact delivery gave it."""
-    errors = unreadable_part_files(spark, folder)
-    files = list_part_files(spark, folder).join(errors, "file_name", "left").select("file_name", "part_no", "path", "error")
-    files = files.persist()
+    files = check_part_files(spark, folder).persist()
     intact = files.where("error IS NULL").select("path", "part_no").collect()  # one row a part file
     parts = [row["part_no"] for row in intact]
     if intact:

@@ -101,7 +101,7 @@ def set_job_conf(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
 
 
-def run_together(spark: SparkSession, *jobs: Callable[[], object], at_once: int = 4) -> None:
+def run_together(spark: SparkSession, *jobs: Callable[[], object], at_once: int = 8) -> None:
     """Run independent Spark jobs side by side, so that small ones do not wait for each other.
     All of them end before this returns; the first error is raised then."""
     with ThreadPoolExecutor(at_once) as pool:

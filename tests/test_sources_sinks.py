@@ -12,7 +12,7 @@ from reviewprep.schemas import ITEM_SCHEMA, MERGED_COLUMNS
 from reviewprep.sinks.files import read_merged_json, write_merged_json, write_one_part
 from reviewprep.sinks.jdbc import vectors_as_text
 from reviewprep.sinks.serving import load_keyed, read_keyed, shadowed_rows
-from reviewprep.sources.files import list_part_files, read_items, read_review_files, read_split_parts, unreadable_part_files
+from reviewprep.sources.files import check_part_files, list_part_files, read_items, read_review_files, read_split_parts, unreadable_part_files
 from reviewprep.sources.lines import jsonl_gz_lines, parse_review_lines, validate_json_lines
 from reviewprep.sources.tables import read_table
 
@@ -151,6 +151,18 @@ def test_cut_off_part_is_left_out_whole(spark):
     assert [r.file_name for r in unreadable_part_files(spark, folder).collect()] == ["reviews_part_000002.jsonl.gz"]
 
 
+def test_files_too_large_for_one_value_are_read_as_a_stream(spark):
+    folder = fresh()
+    content = gzip.compress("".join(f'{{"asin": "B{i * 7919}"}}\n' for i in range(2_000)).encode())
+    # Made-up damage: the second file is cut, the third is plain text.
+    for n, written in ((1, content), (2, content[:-900]), (3, b"plain text, not gzip")):
+        with open(f"{folder}/reviews_part_{n:06d}.jsonl.gz", "wb") as file:
+            file.write(written)
+    for limit in (0, 1_000, 1 << 20):
+        found = {row.part_no: row.error is None for row in check_part_files(spark, folder, limit).collect()}
+        assert found == {1: True, 2: False, 3: False}
+
+
 def test_cut_characters_and_nan_in_raw_lines(spark):
     # Made-up raw lines: half an escaped emoji, and a rating that is not a number.
     rows = [("a.jsonl.gz", 1, '{"text": "ok \\ud83d", "rating": NaN}'), ("a.jsonl.gz", 2, '{"rating": null}')]
