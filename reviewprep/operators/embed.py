@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -64,24 +65,33 @@ class SentenceModelEncoder:
         self.model_dir = model_dir.rstrip("/")
         self.max_length = max_length
 
+    def files(self) -> tuple[bytes, str]:
+        """The contents of the two files."""
+        folder = Path(self.model_dir)
+        return (folder / "model.onnx").read_bytes(), (folder / "tokenizer.json").read_text(encoding="utf-8")
+
     def __call__(self) -> Encoder:
         import onnxruntime as ort
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_file(f"{self.model_dir}/tokenizer.json")
+        model, tokens = self.files()
+        tokenizer = Tokenizer.from_str(tokens)
         if self.max_length:
             tokenizer.enable_truncation(self.max_length)
         tokenizer.enable_padding()
-        session = ort.InferenceSession(f"{self.model_dir}/model.onnx", providers=["CPUExecutionProvider"])
+        options = ort.SessionOptions()
+        options.intra_op_num_threads = 1  # a task has one core
+        session = ort.InferenceSession(model, options, providers=["CPUExecutionProvider"])
         input_names = {i.name for i in session.get_inputs()}
 
         def encode(texts: Sequence[str]) -> np.ndarray:
             enc = tokenizer.encode_batch(list(texts))
-            ids = np.array([e.ids for e in enc], dtype=np.int64)
             mask = np.array([e.attention_mask for e in enc], dtype=np.int64)
-            feeds = {"input_ids": ids, "attention_mask": mask}
-            if "token_type_ids" in input_names:
-                feeds["token_type_ids"] = np.zeros_like(ids)
+            feeds = {
+                "input_ids": np.array([e.ids for e in enc], dtype=np.int64),
+                "attention_mask": mask,
+                "token_type_ids": np.array([e.type_ids for e in enc], dtype=np.int64),
+            }
             tokens = session.run(None, {k: v for k, v in feeds.items() if k in input_names})[0]
             weights = mask[..., None].astype(np.float32)
             pooled = (tokens * weights).sum(axis=1) / np.clip(weights.sum(axis=1), 1e-9, None)
@@ -91,6 +101,19 @@ class SentenceModelEncoder:
         return encode
 
 
+class StoredModelEncoder(SentenceModelEncoder):
+    """The same encoder from a table with the files' names and contents (file_name, content). They
+    reach each executor once, as a broadcast value, so no folder has to be shared."""
+
+    def __init__(self, table: DataFrame, max_length: int | None = None):
+        files = {r["file_name"]: bytes(r["content"]) for r in table.where("file_name IN ('model.onnx', 'tokenizer.json')").collect()}
+        self.stored = table.sparkSession.sparkContext.broadcast((files["model.onnx"], files["tokenizer.json"].decode("utf-8")))
+        self.max_length = max_length
+
+    def files(self) -> tuple[bytes, str]:
+        return self.stored.value
+
+
 def _encode_batch(encode: Encoder, texts: list, batch_size: int, dim: int) -> list:
     vectors: list = [None] * len(texts)
     present = [i for i, t in enumerate(texts) if t is not None]

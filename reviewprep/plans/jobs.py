@@ -30,6 +30,7 @@ from reviewprep.schemas import (
 )
 from reviewprep.sinks.files import (
     cluster_by_part,
+    publish_part_files,
     read_merged_json,
     stored_parts,
     write_merged_json,
@@ -39,7 +40,7 @@ from reviewprep.sinks.files import (
 from reviewprep.session import checkpoint_root, run_together
 from reviewprep.sinks.serving import load_keyed, read_keyed, read_rejects
 from reviewprep.sources.files import check_part_files, read_part_files
-from reviewprep.sources.lines import rejected_lines, valid_lines
+from reviewprep.sources.lines import read_dump_parts, rejected_lines, valid_lines
 from reviewprep.sources.tables import review_part_rows
 
 DATASETS = ("product", "review", "features", "full")
@@ -63,11 +64,13 @@ SERVING_TABLES = tuple(TABLE_KEYS)
 def merge_job(spark: SparkSession, reviews: DataFrame, items: DataFrame, out_path: str) -> DataFrame:
     """Join the reviews of every part file to product metadata and write the merged rows as
     gzip JSON Lines per part. A part whose rows match no product is left empty. Returns the
-    merged row count of each part file, taken from what was written."""
+    merged row count of each part file, taken from what was written and stored beside it."""
     files = part_files(reviews).persist()
     parts = [row["part_no"] for row in files.select("part_no").collect()]  # one number a part file
     write_merged_json(join_reviews_items(review_part_rows(reviews), items), out_path, parts)
-    return count_per_part(files, read_merged_json(spark, out_path))
+    counts = f"{out_path.rstrip('/')}_counts"
+    count_per_part(files, read_merged_json(spark, out_path)).write.mode("overwrite").parquet(counts)
+    return spark.read.parquet(counts)
 
 
 def merge_part_files(spark: SparkSession, folder: str, items: DataFrame, out_path: str) -> DataFrame:
@@ -296,3 +299,14 @@ def split_review_dump(spark: SparkSession, lines: DataFrame, out_root: str, n: i
     )
     rejected_lines(lines).write.mode("overwrite").parquet(f"{out_root}/rejects")
     return numbered.select("file_name", "line_no", "part_no", "line")
+
+
+def ingest_review_dump(spark: SparkSession, lines: DataFrame, items: DataFrame, out_root: str, n: int = PART_SIZE) -> DataFrame:
+    """From raw dump lines to merged rows: cut the valid lines into part files of ``n``
+    (``parts``), report the others (``split/rejects``), and merge the reviews of the part files with
+    product metadata (``merged``). Returns the merged row count of each part."""
+    out_root = out_root.rstrip("/")
+    split_review_dump(spark, lines, f"{out_root}/split", n)
+    publish_part_files(spark, f"{out_root}/split/parts", f"{out_root}/parts")
+    reviews = read_dump_parts(spark, f"{out_root}/parts").withColumn("file_modified_at", F.current_timestamp())
+    return merge_job(spark, reviews, items, f"{out_root}/merged")

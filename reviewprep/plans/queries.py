@@ -19,8 +19,12 @@ from reviewprep.functions.time import utc_month, utc_year
 from reviewprep.functions.vectors import placeholder_vector, vector_literal as vector_literal_col
 from reviewprep.operators import encode as enc
 from reviewprep.operators import keys, merge, prepare, split
-from reviewprep.operators.embed import PlaceholderEncoder, embed_in_batches, spread_for_compute
+from reviewprep.operators.embed import PlaceholderEncoder, StoredModelEncoder, embed_in_batches, spread_for_compute
 from reviewprep.operators.parts import part_summary
+from reviewprep.operators.predict import predict_ratings
+from reviewprep.operators.purchases import bought_together
+from reviewprep.operators.similar import similar_texts
+from reviewprep.operators.trends import category_trends as monthly_trends
 from reviewprep.plans import jobs
 from reviewprep.schemas import (
     ENCODED_COLUMNS,
@@ -481,4 +485,46 @@ def part_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+# --- further uses of the reviews and the feature table ------------------------------------------
+
+
+def ingest_review_dump(spark: SparkSession, folder: str) -> DataFrame:
+    """Turn the raw dump into part files and merge those; return the merged rows."""
+    set_job_conf(spark)
+    out = new_work_dir(spark, "ingest")
+    jobs.ingest_review_dump(spark, read_table(spark, folder, "review_lines"), _items(spark, folder), out)
+    return read_merged_json(spark, f"{out}/merged")
+
+
+def infer_review_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """The fields of the raw reviews and their types, from all lines."""
+    return raw_lines.infer_schema(read_table(spark, folder, "review_lines"))
+
+
+def frequently_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """The five products most often bought by the buyers of each product."""
+    return bought_together(review_part_rows(_reviews(spark, folder)))
+
+
+def category_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviews, verified purchases and ratings by product category and month."""
+    return monthly_trends(load_review_product_metadata(spark, folder))
+
+
+def predict_rating(spark: SparkSession, folder: str) -> DataFrame:
+    """Ratings of the reviews since 2021, predicted from what earlier ones teach."""
+    return predict_ratings(load_review_product_metadata(spark, folder), 2021)
+
+
+def embed_text_onnx(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct product text with its embedding by the stored sentence model."""
+    texts = spread_for_compute(encoded_rows(spark, folder).select("product_information").distinct())
+    return embed_in_batches(texts, "product_information", "embedding", StoredModelEncoder(read_table(spark, folder, "sentence_model")))
+
+
+def similar_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most similar other product texts of each product text."""
+    return similar_texts(embed_text_onnx(spark, folder), "product_information", "embedding")
+
+
 __all__ = [name for name in dir() if not name.startswith("_")]

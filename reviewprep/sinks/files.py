@@ -82,3 +82,16 @@ def read_merged_json(spark: SparkSession, path: str) -> DataFrame:
 def write_parquet_parts(df: DataFrame, path: str, parts: Iterable[int] = ()) -> list[int]:
     """Snappy Parquet partitioned by part_no (dynamic overwrite)."""
     return write_partitioned(df, path, "parquet", parts, compression="snappy")
+
+
+def publish_part_files(spark: SparkSession, written: str, folder: str) -> None:
+    """Move parts that Spark has written as one file each, under ``part_no=`` folders, into
+    ``folder`` as reviews_part_NNNNNN.jsonl.gz files. The rows are not touched."""
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    fs = path(folder).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    fs.mkdirs(path(folder))
+    for status in fs.globStatus(path(f"{written}/part_no=*/part-*")):
+        number = int(status.getPath().getParent().getName().removeprefix("part_no="))
+        target = path(f"{folder}/reviews_part_{number:06d}.jsonl.gz")
+        if not fs.rename(status.getPath(), target):
+            raise FileExistsError(f"{target} is there already, or part {number} has several files")
