@@ -89,12 +89,13 @@ def language_of(text: Column, profiles: dict[str, list[int]], size: int = PROFIL
 
     def judge(text: str | None) -> tuple[str, float]:
         own = ranked_grams(text, size)
-        far = [distance(own, known, ranks) for known, ranks in zip(ordered, orders)] if len(own) else []
+        lettered = len(own) and any(map(str.isalpha, text))  # signs such as ½ and ① are part of words, but no letters
+        far = [distance(own, known, ranks) for known, ranks in zip(ordered, orders)] if lettered else []
         if not far:
             return UNKNOWN, 0.0
         best = int(np.argmin(far))
         rest = min(far[:best] + far[best + 1 :], default=1.0)
-        return names[best], (rest - far[best]) / rest
+        return names[best], (rest - far[best]) / rest if rest else 0.0
 
     @F.pandas_udf("lang string, score double")
     def judged(texts: pd.Series) -> pd.DataFrame:

@@ -50,4 +50,28 @@ PAGES = [
     </footer></body>""",
     """<body><header>Site</header><article data-main><h1>Tips</h1><ul><li>One</li><li>Two</li><li>Three</li><li>Four</li></ul><div><p>Text.</p><div>
     <p>More.</p></div></div><ul><li>Five</li><li>Six</li></ul></article><footer>Legal</footer></body>""",
+    # Paragraphs and lists in the text that are nothing but links.
+    """<body><header><a>Site</a></header><article data-main><h1>Links</h1><p>One.</p><p><a>A source</a></p><ul><li><a>First</a></li><li><a>Second</a></li>
+    </ul><p><a>Another</a></p><p>Two.</p><p><a>Last</a></p></article><nav><a>Next</a></nav><footer><a>Legal</a></footer></body>""",
+    """<body><nav class="menu"><ul><li><a>A</a></li></ul></nav><main data-main><h1>Reading</h1><ol><li><a>Book</a></li><li><a>Paper</a></li><li><a>Talk</a></li></ol>
+    <p><a>All of them</a></p></main><aside class="sidebar"><ul><li><a>Tag</a></li></ul></aside><footer><p><a>Terms</a></p></footer></body>""",
+]
+
+# Pages without an element for the article: all is main text except inside ``data-rest``.
+PLAIN_PAGES = [
+    """<html><body><h1>Title</h1><p>One.</p><p>Two.</p><h2>Part</h2><p>Three.</p><ul><li>Point</li><li>Point</li></ul></body></html>""",
+    """<html><body><div><h1>Title</h1><p>One.</p><div><p>Two.</p><table><tr><th>Key</th><td>Value</td></tr></table></div></div></body></html>""",
+    """<html><body><nav data-rest><ul><li><a>Home</a></li><li><a>About</a></li></ul></nav><h1>Title</h1><p>One.</p><div data-rest class="ad ads">
+    <p>Sale</p></div><p>Two.</p><p><a>Source</a></p><footer data-rest><p>Legal</p><a>Terms</a></footer></body></html>""",
+    """<html><body><header data-rest class="header"><h1>Site</h1><nav><a>Start</a></nav></header><div><div><p>One.</p><pre>code</pre></div><p>Two.</p></div>
+    <aside data-rest class="sidebar widget"><h3>Tags</h3><ul><li><a>one</a></li></ul></aside><div data-rest id="footer" class="footer">
+    <p>Contact</p></div></body></html>""",
+    """<html><body><div data-rest id="header" class="header banner"><p>Site</p></div><div data-rest id="nav" class="nav menu navigation"><a>A</a><a>B</a></div><h2>Title</h2>
+    <blockquote>Quote.</blockquote><p>One.</p><div data-rest class="cookie notice popup" role="alert"><p>Cookies</p></div><dl><dt>Term</dt><dd>Sense</dd></dl>
+    <form data-rest class="search newsletter"><p>Find</p><label>Word</label></form><div data-rest id="comments" class="comments"><h3>Comments</h3>
+    <div class="comment"><p>Nice.</p></div></div><div data-rest class="advert promo sponsored"><p>Offer</p></div></body></html>""",
+    """<html><body><div><p>One.</p></div><div><div><div><p>Two.</p></div></div></div><div><h2>Part</h2><p>Three.</p></div><div>Four.</div></body></html>""",
+    """<html><body><header data-rest>Site</header><div><p>One.</p><div><div>Two.</div></div></div><div><span>Three.</span></div><footer data-rest><p>Legal</p></footer>
+    </body></html>""",
+    """<body><div><div><h1>Title</h1><p>One.</p><p>Two.</p></div></div><div><ul><li>Point</li></ul></div><footer data-rest>Legal</footer></body>""",
 ]

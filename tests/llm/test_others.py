@@ -31,6 +31,12 @@ def test_letters_of_an_unknown_script_get_the_first_language(make_docs):
     assert {r.doc_id: tuple(r.found) for r in found} == {1: ("xa", 0.0), 2: ("und", 0.0), 3: ("und", 0.0)}
 
 
+def test_equally_near_languages_and_signs_that_are_no_letters(make_docs):
+    profile = ranked_grams("some words").tolist()
+    found = make_docs([(1, "some words"), (2, "½ ² ①")]).select(language_of(F.col("text"), {"xa": profile, "xb": profile}).alias("found"))
+    assert [tuple(r.found) for r in found.collect()] == [("xa", 0.0), ("und", 0.0)]
+
+
 def test_page_text_is_the_article(spark, small_dir):
     pages = spark.read.parquet(f"{small_dir}/pages.parquet")
     for r in pages.select("html", extract_main_text(F.col("html"), train_page_model()).alias("text")).collect():
@@ -39,6 +45,20 @@ def test_page_text_is_the_article(spark, small_dir):
         assert r.text == "\n".join(x for x in blocks if x)
 
 
+def test_page_text_without_an_article():
+    model = train_page_model()
+    for page, text in {
+        "<body><h1>T</h1><p>One.</p></body>": "T\nOne.",
+        "<body><div><h1>T</h1><p>One.</p><p>Two.</p></div></body>": "T\nOne.\nTwo.",
+        "<body><nav><a>Home</a></nav><h1>T</h1><p>One.</p><div class='ad'>Buy</div><p>Two.</p><footer>Legal</footer></body>": "T\nOne.\nTwo.",
+        "<body><header>Site</header><div><p>One.</p></div><footer><p>Legal</p></footer></body>": "One.",
+        "Only <b>text</b>": "Only text",
+        "<article><h1>T</h1><p>One <script>x()</script>two.</p><p><a>b</a></p><ul><li><a>c</a></li></ul><p>End.</p></article>": "T\nOne two.\nb\nc\nEnd.",
+        "<blockquote>" * 10_000 + "deep": "deep",
+    }.items():
+        assert main_text(page, model) == text
+
+
 def test_page_text_of_other_layouts():
     model = train_page_model()
     page = """<body><div class="cookie-notice"><p>Cookies</p></div><article><h1>T</h1><p>a &amp; <a href=x>b</a><br>c<aside>side</aside>
