@@ -21,8 +21,8 @@ from reviewprep.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that resemble one of the languages labelled in the corpus; those without a
-    letter, or like none of them, go."""
+    """Documents in a language; those without a letter go. One that is like none of the languages
+    labelled in the corpus stays."""
     return docs.where(language_of(F.col("text"), learn_profiles(docs))["lang"] != UNKNOWN)
 
 
