@@ -12,10 +12,9 @@ import tempfile
 import uuid
 import zipfile
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
-from pyspark.util import inheritable_thread_target
+from pyspark.util import InheritableThread
 
 # Settings the jobs rely on: UTC calendar fields, adaptive execution (runtime broadcast
 # decisions from measured sizes, skew-join splitting, partition coalescing) and dynamic
@@ -101,10 +100,22 @@ def set_job_conf(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
 
 
-def run_together(spark: SparkSession, *jobs: Callable[[], object], at_once: int = 8) -> None:
-    """Run independent Spark jobs side by side, so that small ones do not wait for each other.
-    All of them end before this returns; the first error is raised then."""
-    with ThreadPoolExecutor(at_once) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
-    for job in running:
-        job.result()
+def run_together(spark: SparkSession, *jobs: Callable[[], object]) -> None:
+    """Run a few independent Spark jobs side by side, so that small ones do not wait for each
+    other. All of them end before this returns; the first error is raised then."""
+    errors: list[BaseException] = []
+
+    def run(job: Callable[[], object]) -> None:
+        try:
+            job()
+        except BaseException as error:
+            errors.append(error)
+
+    # These threads give back their connection to the JVM when they end.
+    threads = [InheritableThread(target=run, args=(job,), session=spark) for job in jobs]
+    for thread in threads:
+        thread.start()
+    for thread in threads:
+        thread.join()
+    if errors:
+        raise errors[0]
