@@ -100,9 +100,9 @@ def set_job_conf(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
 
 
-def run_together(spark: SparkSession, *jobs: Callable[[], object]) -> None:
-    """Run a few independent Spark jobs side by side, so that small ones do not wait for each
-    other. All of them end before this returns; the first error is raised then."""
+def run_together(spark: SparkSession, *jobs: Callable[[], object], at_once: int = 3) -> None:
+    """Run independent Spark jobs side by side, ``at_once`` at a time, so that small ones do not
+    wait for each other. All of them end before this returns; the first error is raised then."""
     errors: list[BaseException] = []
 
     def run(job: Callable[[], object]) -> None:
@@ -113,9 +113,10 @@ def run_together(spark: SparkSession, *jobs: Callable[[], object]) -> None:
 
     # These threads give back their connection to the JVM when they end.
     threads = [InheritableThread(target=run, args=(job,), session=spark) for job in jobs]
-    for thread in threads:
-        thread.start()
-    for thread in threads:
-        thread.join()
+    for i in range(0, len(threads), at_once):
+        for thread in threads[i : i + at_once]:
+            thread.start()
+        for thread in threads[i : i + at_once]:
+            thread.join()
     if errors:
         raise errors[0]

@@ -1,6 +1,8 @@
 """The working folder comes from the session's checkpoint setting."""
 
-from reviewprep.session import checkpoint_root, new_work_dir
+import pytest
+
+from reviewprep.session import checkpoint_root, new_work_dir, run_together
 
 
 def test_work_dirs_live_under_the_checkpoint_root(spark):
@@ -8,3 +10,14 @@ def test_work_dirs_live_under_the_checkpoint_root(spark):
     assert root == spark.conf.get("spark.checkpoint.dir").rstrip("/")
     a, b = new_work_dir(spark, "x"), new_work_dir(spark, "x")
     assert a != b and a.startswith(root + "/x-")
+
+
+def test_jobs_run_together_end_before_an_error_is_raised(spark):
+    done = []
+
+    def fail():
+        raise ValueError("made up for this test")
+
+    with pytest.raises(ValueError):
+        run_together(spark, fail, *[lambda i=i: done.append(spark.range(i).count()) for i in range(5)])
+    assert sorted(done) == list(range(5))
