@@ -1,35 +1,35 @@
 """Remove lines that repeat, exactly or nearly, anywhere in a corpus.
 
-A line's MinHash signature is its smallest few hashes over the character shingles that begin
-at its words. A line with few words has a signature over all its character shingles instead, and
-one in between has both. Lines that share three values of a signature are candidates, and the
-Jaccard similarity of all their character shingles decides. One line of each connected group
-stays: the first of the document with the smallest id.
+A line's MinHash signature is made of all its runs of eight characters. Lines that agree on a
+band of the signature are candidates, and the Jaccard similarity of all their runs decides. One
+line of each connected group stays: the first of the document with the smallest id.
+
+Signatures and similarities are computed in NumPy, a batch of lines at a time. As DataFrame
+expressions they took several times as long, and each pair of a crowd of half-similar lines became a row.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewprep.llm.components import link_groups, shared_buckets
+from reviewprep.llm.components import link_groups
+from reviewprep.llm.near_duplicates import settle_blocks, verify_pairs
+from reviewprep.llm.shingles import band_keys, character_runs, character_set, signatures
 from reviewprep.llm.texts import small_side, text_key, written
 
-# Of pairs with a similarity of 0.8, 98.3 % share three of six values; of those with 0.9, 99.9 %.
-SIGNATURE = 6
-SHARED = 3
-# A shingle of the signature begins at a word, or at a character of a script without spaces.
-SIGNED = "(?=(?:^| |[⺀-￿])(.{1,16}))"
-# Lines with so few word starts are signed by all their shingles, those with so many by the
-# word starts. An edit moves a line by a few word starts only, so both kinds overlap.
-BY_CHARACTER_TO, BY_WORD_FROM = 16, 9
 SHINGLE = 8
-COMPARED = rf"(?s)(?=(.{{{SHINGLE}}}|^.{{1,{SHINGLE - 1}}}\z))"
 PERCENT = 80
-# A line's shingles are marked in this many 64-bit words.
-MARKS = 12
+# 10 bands of 5: of the pairs with a similarity of 0.8, 98.1 % agree on a band; with 0.9, all but 1 in 7,000.
+BANDS, BAND_ROWS = 10, 5
+# Lines are signed about this many characters at a time, which fit the processor's cache.
+SIGNED_CHARACTERS = 100_000
+# Small buckets are compared together, about this many lines at a time.
+TRAY_LINES = 4_000
 
 
 def lines_of(docs: DataFrame) -> DataFrame:
@@ -42,104 +42,65 @@ def lines_of(docs: DataFrame) -> DataFrame:
 
 
 def sign_lines(lines: DataFrame) -> DataFrame:
-    """``lines`` with ``signatures``: the smallest hashes of the shingles that begin at the words
-    of ``line``, and those of all its shingles. One that does not apply to the line is null.
-
-    Of n shingles, a similar line lacks ``n * (100 - PERCENT) / 100`` at most, so the smallest
-    ``SHARED`` common ones are among that many more. With fewer than ``SHARED`` shingles, only
-    an equal set is similar: all values then stand for the whole set.
-    """
-    starts = F.regexp_extract_all("line", F.lit(SIGNED), F.lit(1))
-    lines = lines.withColumn("starts", F.array_distinct(F.transform(starts, lambda x: F.xxhash64(x))))
-    few = F.size("starts") <= BY_CHARACTER_TO
-    lines = lines.withColumn("shingles", F.when(few, F.sort_array(character_shingles(F.col("line")))))
-    n = F.size("shingles")
-    needed = F.least(F.lit(SIGNATURE), (SHARED + F.floor(n * (100 - PERCENT) / 100)).cast("int"))
-    whole = F.transform(F.sequence(F.lit(1), F.lit(SHARED)), lambda i: F.xxhash64("shingles", i))
-    by_character = F.when(few & (n < SHARED), F.sort_array(whole)).when(few, F.slice("shingles", 1, needed))
-    by_word = F.when(F.size("starts") >= BY_WORD_FROM, F.slice(F.sort_array("starts"), 1, SIGNATURE))
-    return lines.withColumn("signatures", F.array(by_word, by_character)).drop("starts", "shingles")
-
+    """line_id and bands (a key for each band of its signature) of each row of ``lines``."""
 
-def band_keys(values: Column) -> Column:
-    """A hash for each choice of ``SHARED`` values of a signature."""
-    keys = [F.when(F.size(values) > max(places), F.xxhash64(*[F.get(values, F.lit(i)) for i in places]))
-            for places in combinations(range(SIGNATURE), SHARED)]
-    return F.array_compact(F.array(*keys))
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends = np.cumsum(pa.compute.utf8_length(batch.column("line")).to_numpy()) // SIGNED_CHARACTERS
+            cuts = [0, *(np.flatnonzero(np.diff(ends)) + 1), batch.num_rows]
+            for first, end in zip(cuts, cuts[1:]):
+                part = batch.slice(first, end - first)
+                if part.num_rows:
+                    low = signatures(*character_runs(part.column("line").to_pylist(), SHINGLE), BANDS * BAND_ROWS)
+                    bands = pa.ListArray.from_arrays(np.arange(0, part.num_rows * BANDS + 1, BANDS, np.int32), band_keys(low, BAND_ROWS).ravel())
+                    yield pa.RecordBatch.from_arrays([part.column("line_id"), bands], ["line_id", "bands"])
 
-
-def character_shingles(line: Column) -> Column:
-    """The set of runs of ``SHINGLE`` characters of ``line`` as hashes; a shorter line is one run."""
-    return F.array_distinct(F.transform(F.regexp_extract_all(line, F.lit(COMPARED), F.lit(1)), lambda x: F.xxhash64(x)))
+    return lines.select("line_id", "line").mapInArrow(sign, "line_id long, bands array<long>")
 
 
 def line_buckets(signed: DataFrame) -> DataFrame:
-    """bucket and id for each ``SHARED`` values of a line that other lines have too. ``signed``
-    has one row for each distinct line: line_id and signatures.
-
-    A value that only one line has can't help to pair it, so such values go first. That leaves
-    most lines of a corpus without a bucket.
-    """
-    values = signed.select("line_id", F.posexplode("signatures").alias("kind", "values")).select(
-        "line_id", "kind", F.explode("values").alias("value"))
-    common = values.groupBy("kind", "value").count().where("count > 1").select("kind", "value").transform(written)
-    left = values.join(small_side(common), ["kind", "value"]).groupBy("line_id", "kind").agg(
-        F.sort_array(F.collect_list("value")).alias("values"))
-    return left.select(F.explode(band_keys(F.col("values"))).alias("bucket"), F.col("line_id").alias("id")).transform(written)
-
-
-def shingle_marks(texts: DataFrame) -> DataFrame:
-    """line_id, n (the size of its shingle set) and marks: a bit for each place, of 64 times
-    ``MARKS``, that a shingle of the line hashes to. ``texts`` has line_id and line."""
-    shingles = texts.select("line_id", F.explode(character_shingles(F.col("line"))).alias("shingle"))
-    place = F.pmod("shingle", F.lit(64 * MARKS)).cast("int")
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place % 64)
-    words = [F.bit_or(F.when(F.floor(place / 64) == i, bit).otherwise(F.lit(0).cast("long"))).alias(f"m{i}") for i in range(MARKS)]
-    return shingles.groupBy("line_id").agg(F.count("*").alias("n"), *words)
-
-
-def may_be_similar() -> Column:
-    """Whether two lines (n_a, m0_a and so on, and the same with b) may share enough shingles.
-    A mark that only one line has stands for a shingle that the other lacks."""
-    most = []
-    for one, other in ("ab", "ba"):
-        lacking = sum(F.bit_count(F.col(f"m{i}_{one}").bitwiseAND(F.bitwise_not(f"m{i}_{other}"))) for i in range(MARKS))
-        most.append(F.col(f"n_{one}") - lacking)
-    return (100 + PERCENT) * F.least(*most) >= PERCENT * (F.col("n_a") + F.col("n_b"))
-
-
-def similar_lines(docs: DataFrame, signed: DataFrame) -> DataFrame:
-    """Groups of lines that differ but are similar: id (a line_id) and component. ``signed``
-    has the line_id and signatures of every distinct line."""
-    members = shared_buckets(line_buckets(signed))
+    """bucket and id of the lines of ``signed`` that share a band with a different line, and hub,
+    the smallest id there. A line may come many times; it is one member."""
+    rows = signed.select("line_id", F.explode("bands").alias("bucket"))
+    hubs = rows.groupBy("bucket").agg(F.min("line_id").alias("hub"), F.max("line_id").alias("last"))
+    hubs = hubs.where("hub < last").select("bucket", "hub").transform(written)
+    return rows.join(small_side(hubs), "bucket").select("bucket", F.col("line_id").alias("id"), "hub").distinct().transform(written)
+
+
+def trays(open_rows: DataFrame) -> DataFrame:
+    """``open_rows`` (bucket, id, component, main) with many buckets put together as one. A line
+    that is outside the main component of any of them stays outside."""
+    number = open_rows.count() // TRAY_LINES + 1
+    other = F.max(F.when(F.col("main") != F.col("component"), F.col("main")))
+    return open_rows.groupBy(F.pmod(F.xxhash64("bucket"), F.lit(number)).alias("bucket"), "id", "component").agg(
+        F.coalesce(other, "component").alias("main")).transform(written)
+
+
+def similar_lines(docs: DataFrame) -> DataFrame:
+    """Groups of lines of ``docs`` that differ but are similar: id (a line_id) and component."""
+    members = line_buckets(sign_lines(lines_of(docs)).transform(written))
     wanted = members.select(F.col("id").alias("line_id")).distinct().transform(written)
-    texts = lines_of(docs).select("line_id", "line").join(small_side(wanted), "line_id").dropDuplicates(["line_id"]).transform(written)
-    marks = shingle_marks(texts).transform(written)
-
-    def beside(pairs: DataFrame, table: DataFrame) -> DataFrame:
-        for side in ("a", "b"):
-            pairs = pairs.join(table.select(*[F.col(c).alias(side if c == "line_id" else f"{c}_{side}") for c in table.columns]), side)
-        return pairs
+    texts = lines_of(docs).select("line_id", "line").join(small_side(wanted), "line_id").dropDuplicates(["line_id"]).select(
+        F.col("line_id").alias("id"), F.col("line").alias("text"), F.length("line").cast("long").alias("n_shingles")).transform(written)
 
     def verify(pairs: DataFrame) -> DataFrame:
-        likely = beside(pairs, marks).where(may_be_similar()).select("a", "b", "n_a", "n_b").transform(written)
-        shared = F.size(F.array_intersect(character_shingles(F.col("line_a")), character_shingles(F.col("line_b"))))
-        return beside(likely, texts).where((100 + PERCENT) * shared >= PERCENT * (F.col("n_a") + F.col("n_b"))).select("a", "b")
+        for side in ("b", "a"):
+            pairs = pairs.join(texts.select(F.col("id").alias(side), F.col("text").alias(f"text_{side}")), side)
+        return verify_pairs(pairs, SHINGLE, PERCENT, character_set)
 
-    return link_groups(members, verify)
+    return link_groups(members, verify, lambda rows: settle_blocks(trays(rows), texts, SHINGLE, PERCENT, character_set))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """The lines of ``docs`` to be dropped: doc_id, text_key and dropped, their places."""
-    lines = sign_lines(lines_of(docs)).drop("line").transform(written)
+    lines = lines_of(docs).drop("line").transform(written)
     distinct = lines.groupBy("line_id").agg(
-        F.min("doc_id").alias("first_doc"), F.count("*").alias("n"), F.first("signatures").alias("signatures")).transform(written)
-    similar = similar_lines(docs, distinct.select("line_id", "signatures"))
-    groups = distinct.join(similar, F.col("line_id") == F.col("id"), "left").where("n > 1 OR component IS NOT NULL").select(
+        F.min("doc_id").alias("first_doc"), F.count("*").alias("n")).transform(written)
+    groups = distinct.join(similar_lines(docs), F.col("line_id") == F.col("id"), "left").where("n > 1 OR component IS NOT NULL").select(
         "line_id", "first_doc", F.coalesce("component", "line_id").alias("component")).transform(written)
     keepers = groups.groupBy("component").agg(F.min("first_doc").alias("keeper")).transform(written)
     groups = groups.join(keepers, "component").select("line_id", "component", "keeper").transform(written)
-    repeated = lines.drop("signatures").join(groups, "line_id")
+    repeated = lines.join(groups, "line_id")
     first = repeated.where("doc_id = keeper").groupBy("component").agg(F.min("at").alias("kept_at")).transform(written)
     kept = (F.col("doc_id") == F.col("keeper")) & (F.col("at") == F.col("kept_at"))
     return repeated.join(first, "component").where(~kept).groupBy("doc_id", "text_key").agg(F.collect_set("at").alias("dropped"))

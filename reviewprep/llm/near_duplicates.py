@@ -10,7 +10,7 @@ this leaves apart are then checked against their whole group, block by block.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -29,6 +29,8 @@ MISS = 1e-6
 BLOCK_SHINGLES = 2_000_000
 SHINGLE_WORDS = 5
 PERCENT = 80
+# Cuts a text into its set of shingles of so many words or characters.
+Cut = Callable[[str, int], np.ndarray]
 
 
 def document_shingles(docs: DataFrame, words: int) -> DataFrame:
@@ -76,7 +78,7 @@ def prune_pairs(pairs: DataFrame, percent: int, miss: float = MISS) -> DataFrame
     return pairs.select("a", "b", "values_a", "values_b").mapInArrow(prune, "a long, b long")
 
 
-def verify_pairs(pairs: DataFrame, words: int, percent: int) -> DataFrame:
+def verify_pairs(pairs: DataFrame, size: int, percent: int, cut: Cut = shingle_set) -> DataFrame:
     """The rows of ``pairs`` (a, b, text_a, text_b) whose full shingle sets share ``percent``
     of their union at least."""
 
@@ -86,8 +88,8 @@ def verify_pairs(pairs: DataFrame, words: int, percent: int) -> DataFrame:
             for i in range(batch.num_rows):
                 a, b = batch.column("a")[i].as_py(), batch.column("b")[i].as_py()
                 if a != last:
-                    last, ours = a, shingle_set(batch.column("text_a")[i].as_py(), words)
-                theirs = shingle_set(batch.column("text_b")[i].as_py(), words)
+                    last, ours = a, cut(batch.column("text_a")[i].as_py(), size)
+                theirs = cut(batch.column("text_b")[i].as_py(), size)
                 shared = len(np.intersect1d(ours, theirs, assume_unique=True))
                 if 100 * shared >= percent * (len(ours) + len(theirs) - shared):
                     links.append((a, b))
@@ -97,12 +99,12 @@ def verify_pairs(pairs: DataFrame, words: int, percent: int) -> DataFrame:
     return pairs.select("a", "b", "text_a", "text_b").mapInArrow(verify, "a long, b long")
 
 
-def link_block(rows: pd.DataFrame, words: int, percent: int) -> pd.DataFrame:
+def link_block(rows: pd.DataFrame, size: int, percent: int, cut: Cut = shingle_set) -> pd.DataFrame:
     """The links between the rows with ``apart`` and the others, across components, by an
     index of the others' shingles. A few long texts may leave a block without others."""
     if rows["apart"].all():
         return pd.DataFrame({"a": [], "b": []}, dtype="int64")
-    sets = [shingle_set(text, words) for text in rows["text"]]
+    sets = [cut(text, size) for text in rows["text"]]
     ids, components = rows["id"].to_numpy(), rows["component"].to_numpy()
     others = np.flatnonzero(~rows["apart"].to_numpy())
     sizes = np.array([len(sets[i]) for i in others])
@@ -119,13 +121,13 @@ def link_block(rows: pd.DataFrame, words: int, percent: int) -> pd.DataFrame:
     return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
 
-def settle_blocks(open_rows: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+def settle_blocks(open_rows: DataFrame, texts: DataFrame, size: int, percent: int, cut: Cut = shingle_set) -> DataFrame:
     """Every link between the components of an open bucket. ``texts`` has id, n_shingles and
     text. A bucket is dealt into blocks of bounded size: some of its rows outside the largest
     component beside some of all its rows. Pairs are never rows."""
     rows = open_rows.join(texts.select("id", "n_shingles"), "id")
     outside = F.col("component") != F.col("main")
-    blocks = lambda size: (F.sum(size) / BLOCK_SHINGLES + 1).cast("int")
+    blocks = lambda shingles: (F.sum(shingles) / BLOCK_SHINGLES + 1).cast("int")
     lots = rows.groupBy("bucket").agg(
         blocks(F.col("n_shingles")).alias("lots"), blocks(F.when(outside, F.col("n_shingles")).otherwise(0)).alias("apart_lots"))
     rows = rows.join(lots.transform(written), "bucket")
@@ -135,7 +137,7 @@ def settle_blocks(open_rows: DataFrame, texts: DataFrame, words: int, percent: i
     sides = sides.union(rows.where(outside).select(
         "bucket", "id", "component", every("lots"), own("apart_lots"), F.lit(True)))
     return sides.join(texts.select("id", "text"), "id").groupBy("bucket", "lot", "apart_lot").applyInPandas(
-        lambda block: link_block(block, words, percent), "a long, b long")
+        lambda block: link_block(block, size, percent, cut), "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:

@@ -81,7 +81,7 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_line_removal(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's text without the lines that repeat elsewhere in the corpus."""
-    docs = read_table(spark, folder, "documents")
+    docs = read_table(spark, folder, "documents").withColumn("n_chars", F.length("text").cast("long"))
     return drop_repeated_lines(docs).select("doc_id", "text", (F.col("n_chars") - F.length("text")).alias("n_removed"))
 
 

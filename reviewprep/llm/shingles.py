@@ -1,4 +1,4 @@
-"""Word shingles of texts as arrays of hashes, and their MinHash signatures."""
+"""Shingles of texts and lines as arrays of hashes, and their MinHash signatures."""
 
 from __future__ import annotations
 
@@ -49,6 +49,26 @@ def shingle_set(text: str | None, words: int) -> np.ndarray:
     return np.unique(runs)
 
 
+def character_runs(lines: list[str], size: int) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash for each run of ``size`` characters of each of ``lines``, and where each
+    line's runs begin. A shorter line is one run. ``size`` is a power of two."""
+    codes = np.frombuffer(("\0" * size).join([*lines, ""]).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
+    lengths = np.array([len(line) for line in lines])
+    begins = np.cumsum(lengths + size) - lengths - size
+    hashes, width = _mix(codes + np.uint64(1)), 1
+    while width < size:
+        hashes = hashes[:-width] * np.uint64(pow(BASE, width, 2**64)) + hashes[width:]
+        width *= 2
+    runs = np.maximum(lengths - size + 1, 1)
+    starts = np.cumsum(runs) - runs
+    return hashes[np.repeat(begins - starts, runs) + np.arange(runs.sum())], starts
+
+
+def character_set(line: str, size: int) -> np.ndarray:
+    """The distinct runs of ``size`` characters of ``line`` as sorted hashes."""
+    return np.unique(character_runs([line], size)[0])
+
+
 def signature(shingles: np.ndarray, size: int) -> np.ndarray:
     """``size`` MinHash values of a set of shingles."""
     factors = _mix(np.arange(1, 2 * size + 1, dtype=np.uint64)).astype(np.uint32)
@@ -60,12 +80,19 @@ def signature(shingles: np.ndarray, size: int) -> np.ndarray:
     return low
 
 
+def signatures(shingles: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """A row of ``size`` MinHash values for each set of ``shingles``; sets begin at ``starts``."""
+    factors = _mix(np.arange(1, 2 * size + 1, dtype=np.uint64)).astype(np.uint32)
+    short = (shingles >> np.uint64(32)).astype(np.uint32)
+    return np.stack([np.minimum.reduceat((factors[i] | np.uint32(1)) * short + factors[size + i], starts) for i in range(size)], 1)
+
+
 def band_keys(low: np.ndarray, rows: int) -> np.ndarray:
-    """One 64-bit key for each ``rows`` values of a signature."""
-    bands = low.reshape(-1, rows).astype(np.uint64)
-    keys = np.arange(len(bands), dtype=np.uint64)
-    for column in bands.T:
-        keys = _mix(keys * np.uint64(BASE) + column)
+    """One 64-bit key for each ``rows`` values of a signature, or of each row of signatures."""
+    bands = low.reshape(*low.shape[:-1], -1, rows).astype(np.uint64)
+    keys = np.arange(bands.shape[-2], dtype=np.uint64)
+    for i in range(rows):
+        keys = _mix(keys * np.uint64(BASE) + bands[..., i])
     return keys.view(np.int64)
 
 
