@@ -5,7 +5,7 @@ band of the signature are candidates, and the Jaccard similarity of all their ru
 line of each connected group stays: the first of the document with the smallest id.
 
 Signatures and similarities are computed in NumPy, a batch of lines at a time. As DataFrame
-expressions they took several times as long, and each pair of a crowd of half-similar lines became a row.
+expressions they took longer, and each pair of a crowd of half-similar lines became a row.
 """
 
 from __future__ import annotations

@@ -9,7 +9,7 @@ from reviewprep.llm import near_duplicates as near_duplicates_module
 from reviewprep.llm.components import connected_components
 from reviewprep.llm.line_dedup import drop_repeated_lines
 from reviewprep.llm.near_duplicates import near_duplicates, settle_blocks
-from reviewprep.llm.shingles import fewest_matches, shingle_set, signature
+from reviewprep.llm.shingles import character_runs, character_set, fewest_matches, shingle_set, signature
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -72,6 +72,16 @@ def test_signature_estimates_similarity():
     assert fewest_matches(45, 0.8, 1e-6) < fewest_matches(45, 0.8, 1e-2) < 36
 
 
+def test_character_runs_are_those_of_each_line():
+    lines = ["", "a", "b", "abcdefgh", "abcdefghi", "bcdefghi", "acbdefgh", "äöü😀äöü😀ä", "x" * 50]
+    hashes, starts = character_runs(lines, 8)
+    runs = [[line[i : i + 8] for i in range(max(1, len(line) - 7))] for line in lines]
+    assert list(np.diff([*starts, len(hashes)])) == [len(r) for r in runs]
+    pairs = set(zip(itertools.chain(*runs), hashes.tolist()))
+    assert len(pairs) == len({run for run, _ in pairs}) == len({h for _, h in pairs})
+    assert [len(character_set(line, 8)) for line in lines] == [len(set(r)) for r in runs]
+
+
 def test_components_of_a_chain_a_star_and_a_loop(spark):
     links = [(i, i + 1) for i in range(1, 40)] + [(100, i) for i in range(101, 160)] + [(202, 203), (203, 204), (204, 202), (300, 300)]
     got = {r.id: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
