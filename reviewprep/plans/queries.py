@@ -18,7 +18,7 @@ from reviewprep.functions.time import epoch_ms_to_timestamp as epoch_ms_col
 from reviewprep.functions.time import utc_month, utc_year
 from reviewprep.functions.vectors import placeholder_vector, vector_literal as vector_literal_col
 from reviewprep.operators import encode as enc
-from reviewprep.operators import keys, merge, prepare, split
+from reviewprep.operators import history, keys, merge, prepare, split
 from reviewprep.operators.embed import PlaceholderEncoder, StoredModelEncoder, embed_in_batches, spread_for_compute
 from reviewprep.operators.parts import part_summary
 from reviewprep.operators.predict import predict_ratings
@@ -506,6 +506,11 @@ def frequently_bought_together(spark: SparkSession, folder: str) -> DataFrame:
     return bought_together(review_part_rows(_reviews(spark, folder)))
 
 
+def history_features(spark: SparkSession, folder: str) -> DataFrame:
+    """What was known of each review's user and product before it."""
+    return history.history_features(review_part_rows(_reviews(spark, folder)))
+
+
 def category_trends(spark: SparkSession, folder: str) -> DataFrame:
     """Reviews, verified purchases and ratings by product category and month."""
     return monthly_trends(load_review_product_metadata(spark, folder))
