@@ -81,22 +81,18 @@ def key_rejects(encoded: DataFrame) -> DataFrame:
 
     Null user_id gives 'null key'. Every other row except one copy of its key's winner gives
     'duplicate key'. Winners plus rejects equal the input with multiplicity.
+
+    Each winner takes one copy off the rows equal to it. Rows are dealt by all their columns for
+    that, so the many rows of a hot key never meet in one task.
     """
     cols = ENCODED_COLUMNS
     null_keys = encoded.where(F.col("user_id").isNull()).withColumn("reason", F.lit("null key"))
-    counted = (
-        encoded.where(F.col("user_id").isNotNull())
-        .groupBy(*cols)
-        .agg(F.count(F.lit(1)).alias("_n"))
-    )
-    winners = pick_winners(counted, REVIEW_KEY, REVIEW_RANK_COLUMNS).select(
-        *REVIEW_KEY, F.struct(*cols).alias(_W)
-    )
-    joined = counted.join(winners, REVIEW_KEY, "inner")
-    is_winner = F.struct(*cols).eqNullSafe(F.col(_W))
-    copies = F.when(is_winner, F.col("_n") - 1).otherwise(F.col("_n"))
+    offered = encoded.where(F.col("user_id").isNotNull()).select(*cols, F.lit(1).alias("_n"))
+    served = review_winners(encoded).select(*cols, F.lit(-1).alias("_n"))
     dupes = (
-        joined.withColumn("_copies", copies)
+        offered.unionByName(served)
+        .groupBy(*cols)
+        .agg(F.sum("_n").alias("_copies"))
         .where(F.col("_copies") > 0)
         .withColumn("_i", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
         .select(*cols)

@@ -124,6 +124,14 @@ def test_winner_rules_and_rejects_law(spark):
     assert both == Counter(tuple(r[c] for c in ENCODED_COLUMNS) for r in df.collect())
 
 
+def test_rejects_of_a_hot_key_never_meet_in_one_task(spark):
+    rows = [encoded_row(1, "U1", "A1", text=str(i % 7)) for i in range(30)] + [encoded_row(2, "U2", "A1")]
+    rejects = key_rejects(encoded_df(spark, rows))
+    assert Counter(r.text for r in rejects.collect()) == Counter(str(i % 7) for i in range(30)) - Counter("0")
+    # A join on the key would bring all rows of a key together.
+    assert "Join" not in rejects._jdf.queryExecution().executedPlan().toString()
+
+
 def test_hot_key_winner_runs_without_collecting_the_group(spark):
     rows = spark.range(0, 20000).select(
         F.lit("hot").alias("k"), (F.col("id") % 97).cast("int").alias("part_no"), F.col("id").alias("v"))
