@@ -1,5 +1,5 @@
 """Column -> Column helpers. All run inside the JVM except the JSON line helpers, which use
-Python's JSON scanner through Arrow-batched pandas UDFs."""
+Python's JSON scanner, and the placeholder vector: these are Arrow-batched pandas UDFs."""
 
 from reviewprep.functions.numbers import encode_flag, parse_price
 from reviewprep.functions.text import (

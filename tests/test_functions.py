@@ -125,6 +125,13 @@ def test_placeholder_vector_matches_definition_and_python_encoder(spark):
         assert np.array_equal(np.array(vec, dtype=np.float32), py)
 
 
+def test_placeholder_vector_hashes_a_text_once(spark):
+    # An md5 expression for each element would go through a long text 384 times.
+    df = spark.createDataFrame([("x" * 20_000,)], "t string").select(placeholder_vector("t").alias("v"))
+    assert "md5(" not in df._jdf.queryExecution().executedPlan().toString()
+    assert len(df.first().v) == 384
+
+
 def test_vector_literal_round_trips(spark):
     df = spark.createDataFrame([("B0ABC",), ("x",)], "t string").select(placeholder_vector("t").alias("v"))
     rows = df.select("v", vector_literal("v").alias("lit")).collect()
