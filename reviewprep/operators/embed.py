@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from reviewprep.functions.vectors import placeholder_elements
+from reviewprep.functions.vectors import placeholder_vectors
 from reviewprep.schemas import EMBEDDING_DIM
 from reviewprep.session import ship_package
 
@@ -40,7 +40,7 @@ class PlaceholderEncoder:
 
     def __call__(self) -> Encoder:
         dim = self.dim
-        return lambda texts: np.stack([placeholder_elements(text, dim) for text in texts])
+        return lambda texts: placeholder_vectors(texts, dim)
 
 
 class SentenceModelEncoder:

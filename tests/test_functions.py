@@ -125,6 +125,14 @@ def test_placeholder_vector_matches_definition_and_python_encoder(spark):
         assert np.array_equal(np.array(vec, dtype=np.float32), py)
 
 
+def test_placeholder_vectors_of_many_texts_are_hashed_side_by_side(monkeypatch):
+    # Made-up texts of every length around the ends of a hash's blocks.
+    texts = ["x" * n for n in range(135)] + ["é" * n for n in (26, 27, 28, 60)]
+    expected = [[int(hashlib.md5(f"{t}:{i}".encode()).hexdigest()[:8], 16) / 2**32 for i in range(384)] for t in texts]
+    monkeypatch.setattr(hashlib, "md5", None)  # no text is hashed by itself
+    assert np.array_equal(PlaceholderEncoder()()(texts), np.array(expected, dtype=np.float32))
+
+
 def test_placeholder_vector_hashes_a_text_once(spark):
     # An md5 expression for each element would go through a long text 384 times.
     df = spark.createDataFrame([("x" * 20_000,)], "t string").select(placeholder_vector("t").alias("v"))
