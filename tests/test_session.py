@@ -1,5 +1,7 @@
 """The working folder comes from the session's checkpoint setting."""
 
+import threading
+
 import pytest
 
 from reviewprep.session import checkpoint_root, new_work_dir, run_together
@@ -21,3 +23,8 @@ def test_jobs_run_together_end_before_an_error_is_raised(spark):
     with pytest.raises(ValueError):
         run_together(spark, fail, *[lambda i=i: done.append(spark.range(i).count()) for i in range(5)])
     assert sorted(done) == list(range(5))
+
+
+def test_a_long_job_does_not_hold_up_the_others(spark):
+    both = threading.Barrier(2)  # passed only if the third job starts while the first still runs
+    run_together(spark, lambda: both.wait(20), lambda: None, lambda: both.wait(20), at_once=2)
