@@ -25,8 +25,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reviewprep.operators.keys import pick_winners
+from reviewprep.session import checkpoint_root
 from reviewprep.sinks.files import write_partitioned
 
+# Keys that several parts hold are sent to every task up to this many (about 60 MB).
+MAX_BROADCAST_KEYS = 1_000_000
+
 REJECT_COLUMNS = ["part_no", "user_id", "asin", "reason", "rejected_rows"]
 REJECT_SCHEMA = "part_no int, user_id string, asin string, reason string, rejected_rows long"
 
@@ -58,13 +62,16 @@ def load_keyed(
 def resolve_keyed(stored: DataFrame, key: list[str]) -> DataFrame:
     """Per key, the stored row of the earliest part (with part_no).
 
-    A stored part holds at most one row per key, so the earliest part number per key (a
-    cheap hash aggregate over the key columns) identifies the row; a semi-join on key and
-    part keeps it. The join hashes on the part number too, so a key stored by many parts
-    does not land in one task.
+    A stored part holds at most one row per key, so only keys that several parts hold have rows to
+    leave out. Those keys are found first, from the key columns alone. If they are few, every task
+    gets them, and the stored rows are read where they are; otherwise both are dealt by key.
     """
-    first = stored.groupBy(*key).agg(F.min("part_no").alias("part_no"))
-    return stored.join(first, [*key, "part_no"], "left_semi")
+    checkpoint_root(stored.sparkSession)
+    held = stored.groupBy(*key).agg(F.min("part_no").alias("_first_part"), F.max("part_no").alias("_last_part"))
+    repeated = held.where("_first_part < _last_part").drop("_last_part").checkpoint(eager=True)
+    few = repeated.count() <= MAX_BROADCAST_KEYS
+    rows = stored.join(F.broadcast(repeated) if few else repeated.hint("merge"), key, "left")
+    return rows.where("_first_part IS NULL OR part_no = _first_part").drop("_first_part")
 
 
 def stored_candidates(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:

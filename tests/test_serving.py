@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from reviewprep.plans import jobs
 from reviewprep.plans import queries as q
 from reviewprep.sinks.files import write_parquet_parts
+from reviewprep.sinks.serving import load_keyed, read_keyed
 from reviewprep.sources.tables import read_items_table, read_table, review_part_rows
 from tests.compare import spark_rows
 
@@ -87,3 +88,12 @@ def test_merge_counts_parts_without_products(spark, small_dir):
     jobs.merge_job(spark, reviews, read_items_table(spark, small_dir), out)
     counts = jobs.merge_job(spark, reviews, read_items_table(spark, small_dir).limit(0), out)
     assert {r.merged_rows for r in counts.collect()} == {0}
+
+
+def test_a_table_is_read_without_moving_its_rows(spark):
+    path = f"{fresh('serving')}/table"
+    rows = spark.createDataFrame([(1, "A", "first"), (2, "A", "second"), (2, "B", "only")], "part_no int, asin string, t string")
+    load_keyed(spark, rows, path, ["asin"], ["part_no", "t"], reset=True)
+    served = read_keyed(spark, path, ["asin"], ["asin", "t"])
+    assert sorted(map(tuple, served.collect())) == [("A", "first"), ("B", "only")]
+    assert "hashpartitioning" not in served._jdf.queryExecution().executedPlan().toString()
