@@ -97,3 +97,15 @@ def test_a_table_is_read_without_moving_its_rows(spark):
     served = read_keyed(spark, path, ["asin"], ["asin", "t"])
     assert sorted(map(tuple, served.collect())) == [("A", "first"), ("B", "only")]
     assert "hashpartitioning" not in served._jdf.queryExecution().executedPlan().toString()
+
+
+def test_loads_part_by_part_read_their_own_part(spark, small_dir, monkeypatch):
+    plans, load = [], jobs.load_serving_tables
+
+    def watched(spark, encoded, *rest, **named):
+        plans.append(encoded._jdf.queryExecution().executedPlan().toString())
+        load(spark, encoded, *rest, **named)
+
+    monkeypatch.setattr(jobs, "load_serving_tables", watched)
+    q.reset_or_append(spark, small_dir)
+    assert plans and all("PartitionFilters: [isnotnull(part_no" in plan for plan in plans)
