@@ -1,15 +1,17 @@
 """Round trips through the file sources and sinks, in fresh temporary folders."""
 
+import glob
 import gzip
 import json
 import os
 import tempfile
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from reviewprep.plans import jobs
 from reviewprep.schemas import ITEM_SCHEMA, MERGED_COLUMNS
-from reviewprep.sinks.files import read_merged_json, write_merged_json, write_one_part
+from reviewprep.sinks.files import read_merged_json, write_merged_json, write_one_part, write_parquet_parts
 from reviewprep.sinks.jdbc import vectors_as_text
 from reviewprep.sinks.serving import load_keyed, read_keyed, shadowed_rows
 from reviewprep.sources.files import check_part_files, list_part_files, read_items, read_review_files, read_split_parts, unreadable_part_files
@@ -185,3 +187,16 @@ def test_parse_review_lines_keeps_only_objects_of_jsonl_gz_files(spark):
 def test_vectors_as_text_for_jdbc(spark):
     df = spark.createDataFrame([("a", [0.5, 0.25])], "k string, v array<float>")
     assert vectors_as_text(df).collect()[0].v == "[0.5,0.25]"
+
+
+def test_a_large_part_is_written_by_several_tasks(spark):
+    root = tempfile.mkdtemp(prefix="large-part-")
+    rows = spark.range(0, 40000, 1, 8).select("id", F.sha2(F.col("id").cast("string"), 256).alias("text"), F.lit(3).alias("part_no"))
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(size, "400KB")
+    try:
+        assert write_parquet_parts(rows, f"{root}/rows") == [3]
+    finally:
+        spark.conf.unset(size)
+    assert 1 < len(glob.glob(f"{root}/rows/part_no=3/*.parquet")) <= 8
+    assert spark.read.parquet(f"{root}/rows").distinct().count() == 40000
