@@ -200,3 +200,14 @@ def test_a_large_part_is_written_by_several_tasks(spark):
         spark.conf.unset(size)
     assert 1 < len(glob.glob(f"{root}/rows/part_no=3/*.parquet")) <= 8
     assert spark.read.parquet(f"{root}/rows").distinct().count() == 40000
+
+
+def test_vectors_are_stored_without_a_dictionary(spark):
+    root = tempfile.mkdtemp(prefix="vectors-")
+    rows = spark.range(50).select(F.lit(1).alias("part_no"), F.col("id").cast("string").alias("asin"), F.array(F.rand(1).cast("float")).alias("vector"))
+    for reset in (True, False):
+        load_keyed(spark, rows, f"{root}/{reset}", ["asin"], ["part_no", "vector"], reset)
+        stored = pq.ParquetFile(glob.glob(f"{root}/{reset}/part_no=1/*.parquet")[0]).metadata.row_group(0)
+        columns = {stored.column(i).path_in_schema: stored.column(i) for i in range(stored.num_columns)}
+        assert [c.has_dictionary_page for name, c in columns.items() if name.startswith("vector")] == [False]
+        assert spark.read.parquet(f"{root}/{reset}").count() == 50
