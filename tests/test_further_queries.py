@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from reviewprep.operators.predict import predict_ratings
-from reviewprep.operators.purchases import count_common_buyers
+from reviewprep.operators.purchases import count_common_buyers, number_products
 from reviewprep.operators.similar import similar_texts
 from reviewprep.plans import jobs
 from reviewprep.plans import queries as q
@@ -122,3 +122,10 @@ def test_embeddings_and_similar_products(spark, data_root):
     assert near >= 0.9 * len(found)
     few = similar_texts(embedded.limit(4), "product_information", "embedding").collect()
     assert len(few) == 12 and similar_texts(embedded.limit(0), "product_information", "embedding").isEmpty()
+
+
+def test_product_numbers_ascend_with_their_codes(spark):
+    codes = ["B0" + str(i * 7919 % 1000) for i in range(1000)] + ["B0é", "b0", ""]
+    products = number_products(spark.createDataFrame([(c,) for c in codes * 2], "parent_asin string"))
+    assert [r[0] for r in products.orderBy("product").collect()] == sorted(set(codes))
+    assert products.select("product").distinct().count() == len(set(codes))
