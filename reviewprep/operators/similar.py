@@ -36,6 +36,17 @@ def fit_centres(sample: np.ndarray, cells: int, rounds: int = 10) -> np.ndarray:
     return centres
 
 
+def sample_vectors(rows: DataFrame, count: int, most: int = SAMPLE_ROWS) -> np.ndarray:
+    """The vectors of about ``most`` of the ``count`` rows, or of all if they are fewer. Rows are chosen and
+    ordered by the hashes of their texts, each where it lies, so that no others reach the driver."""
+    rows = rows.select(F.xxhash64("text").alias("hash"), "vector")
+    if count > most:
+        rows = rows.where(F.pmod("hash", F.lit(1 << 30)) < (most << 30) // count)
+    chosen = rows.toArrow()
+    vectors = chosen["vector"].combine_chunks().flatten().to_numpy().reshape(chosen.num_rows, -1)
+    return vectors[np.argsort(chosen["hash"].to_numpy(), kind="stable")].astype(np.float32)
+
+
 def best_in_block(rows: pd.DataFrame, most: int) -> pd.DataFrame:
     """The ``most`` best matches of each seeking row among the indexed rows of a block."""
     seeking, indexed = rows[rows["seeks"]], rows[~rows["seeks"]]
@@ -63,11 +74,11 @@ def similar_texts(texts: DataFrame, text: str, vector: str, most: int = 10, sear
     # Texts are named by numbers, so that only those travel with the vectors.
     texts.select(F.monotonically_increasing_id().alias("id"), F.col(text).alias("text"), F.col(vector).alias("vector")).write.parquet(f"{path}/texts")
     rows = spark.read.parquet(f"{path}/texts")
-    sample = rows.orderBy(F.xxhash64("text")).limit(SAMPLE_ROWS).select("vector").toPandas()["vector"]
-    if sample.empty:
+    count = rows.count()
+    if not count:
         return rows.select(F.col("text").alias(text), F.lit(1).alias("similarity_rank"), F.col("text").alias("similar_text"), F.lit(1.0).alias("similarity"))
-    cells = max(1, min(MOST_CENTRES, math.isqrt(rows.count())))
-    centres = fit_centres(np.stack(sample).astype(np.float32), cells)
+    cells = max(1, min(MOST_CENTRES, math.isqrt(count)))
+    centres = fit_centres(sample_vectors(rows, count), cells)
 
     @F.pandas_udf("int")
     def own_cell(vectors: pd.Series) -> pd.Series:

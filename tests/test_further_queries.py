@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from reviewprep.operators.predict import predict_ratings
 from reviewprep.operators.purchases import count_common_buyers, number_products
-from reviewprep.operators.similar import similar_texts
+from reviewprep.operators.similar import sample_vectors, similar_texts
 from reviewprep.plans import jobs
 from reviewprep.plans import queries as q
 from reviewprep.sinks.files import read_merged_json
@@ -129,3 +129,10 @@ def test_product_numbers_ascend_with_their_codes(spark):
     products = number_products(spark.createDataFrame([(c,) for c in codes * 2], "parent_asin string"))
     assert [r[0] for r in products.orderBy("product").collect()] == sorted(set(codes))
     assert products.select("product").distinct().count() == len(set(codes))
+
+
+def test_only_sampled_vectors_reach_the_driver(spark):
+    rows = spark.range(4000).select(F.col("id").cast("string").alias("text"), F.array(F.col("id").cast("float"), F.lit(1.0).cast("float")).alias("vector"))
+    everything, some = sample_vectors(rows, 4000), sample_vectors(rows, 4000, most=400)
+    assert everything.shape == (4000, 2) and 300 < len(some) < 500
+    assert {v[0] for v in some} < {v[0] for v in everything}
