@@ -14,7 +14,7 @@ from reviewprep.schemas import ITEM_SCHEMA, MERGED_COLUMNS
 from reviewprep.sinks.files import read_merged_json, write_merged_json, write_one_part, write_parquet_parts
 from reviewprep.sinks.jdbc import vectors_as_text
 from reviewprep.sinks.serving import load_keyed, read_keyed, shadowed_rows
-from reviewprep.sources.files import check_part_files, list_part_files, read_items, read_review_files, read_split_parts, unreadable_part_files
+from reviewprep.sources.files import check_part_files, list_part_files, read_items, read_part_files, read_part_reviews, read_review_files, read_split_parts, unreadable_part_files
 from reviewprep.sources.lines import jsonl_gz_lines, parse_review_lines, validate_json_lines
 from reviewprep.sources.tables import read_table
 
@@ -211,3 +211,16 @@ def test_vectors_are_stored_without_a_dictionary(spark):
         columns = {stored.column(i).path_in_schema: stored.column(i) for i in range(stored.num_columns)}
         assert [c.has_dictionary_page for name, c in columns.items() if name.startswith("vector")] == [False]
         assert spark.read.parquet(f"{root}/{reset}").count() == 50
+
+
+def test_one_part_file_is_parsed_by_several_tasks(spark):
+    # Made-up lines, some of them damaged on purpose.
+    lines = ['{"user_id": "U%d", "parent_asin": "P", "rating": %d, "title": "x"}' % (i, i % 5) for i in range(200)]
+    lines += ['{"user_id": "V", "parent_asin": "P", "rating": "5"}', "", '[{"parent_asin": "P"}, {"parent_asin": "Q"}]', '{"user_id": "W", "parent_asin": "P"} x']
+    path = f"{tempfile.mkdtemp(prefix='reviewprep-part-')}/reviews_part_000007.jsonl.gz"
+    with gzip.open(path, "wt") as file:
+        file.write("\n".join(lines))
+    got, expected = read_part_reviews(spark, [path]), read_part_files(spark, [path]).drop("title", "images")
+    assert got.columns == expected.columns
+    assert sorted(map(str, got.collect())) == sorted(map(str, expected.where("parent_asin IS NOT NULL").collect()))
+    assert got.select(F.spark_partition_id()).distinct().count() > 1
