@@ -109,3 +109,14 @@ def test_loads_part_by_part_read_their_own_part(spark, small_dir, monkeypatch):
     monkeypatch.setattr(jobs, "load_serving_tables", watched)
     q.reset_or_append(spark, small_dir)
     assert plans and all("PartitionFilters: [isnotnull(part_no" in plan for plan in plans)
+
+
+def test_parts_are_dealt_evenly_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(jobs, "ROWS_PER_TASK", 1000)
+    sizes = {1: 9000, 2: 3000, 4: 10}
+    rows = [(part, f"A{i}", f"U{i % 7}") for part, n in sizes.items() for i in range(n)]
+    dealt = jobs.spread_parts(spark.createDataFrame(rows, "part_no int, asin string, user_id string"), sizes)
+    tasks = dealt.groupBy(F.spark_partition_id().alias("task")).agg(F.count("*").alias("n"), F.countDistinct("part_no").alias("parts")).collect()
+    assert sum(t.n for t in tasks) == 12010
+    assert len(tasks) in (12, 13) and max(t.n for t in tasks) < 1200
+    assert sum(t.parts for t in tasks) <= 13
