@@ -140,6 +140,14 @@ def test_placeholder_vector_hashes_a_text_once(spark):
     assert len(df.first().v) == 384
 
 
+def test_placeholder_vector_of_null_is_null(spark):
+    df = spark.createDataFrame([("a",), (None,), ("",)], "t string").coalesce(1).select(placeholder_vector("t").alias("v"))
+    first, missing, empty = (row.v for row in df.collect())
+    assert missing is None
+    assert np.array_equal(np.array([first, empty], np.float32), PlaceholderEncoder()()(["a", ""]))
+    assert df.limit(0).collect() == []
+
+
 def test_vector_literal_round_trips(spark):
     df = spark.createDataFrame([("B0ABC",), ("x",)], "t string").select(placeholder_vector("t").alias("v"))
     rows = df.select("v", vector_literal("v").alias("lit")).collect()
