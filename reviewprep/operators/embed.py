@@ -27,6 +27,8 @@ from reviewprep.schemas import EMBEDDING_DIM
 from reviewprep.session import ship_package, task_count
 
 BATCH_SIZE = 200
+# A sentence model holds several numbers for each pair of tokens of a text, so it gets fewer at once.
+MODEL_TEXTS = 25
 
 Encoder = Callable[[Sequence[str]], "np.ndarray | Sequence[Sequence[float]]"]
 
@@ -69,10 +71,11 @@ class SentenceModelEncoder:
         tokenizer.enable_padding()
         options = ort.SessionOptions()
         options.intra_op_num_threads = 1  # a task has one core
+        options.enable_cpu_mem_arena = False  # it would keep the memory of the longest texts
         session = ort.InferenceSession(model, options, providers=["CPUExecutionProvider"])
         input_names = {i.name for i in session.get_inputs()}
 
-        def encode(texts: Sequence[str]) -> np.ndarray:
+        def encode_few(texts: Sequence[str]) -> np.ndarray:
             enc = tokenizer.encode_batch(list(texts))
             mask = np.array([e.attention_mask for e in enc], dtype=np.int64)
             feeds = {
@@ -86,7 +89,7 @@ class SentenceModelEncoder:
             norms = np.linalg.norm(pooled, axis=1, keepdims=True)
             return (pooled / np.clip(norms, 1e-12, None)).astype(np.float32)
 
-        return encode
+        return lambda texts: np.concatenate([encode_few(texts[i : i + MODEL_TEXTS]) for i in range(0, len(texts), MODEL_TEXTS)])
 
 
 class StoredModelEncoder(SentenceModelEncoder):

@@ -11,6 +11,7 @@ import onnxruntime
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from reviewprep.operators.embed import StoredModelEncoder
 from reviewprep.operators.predict import predict_ratings
 from reviewprep.operators.purchases import count_common_buyers, number_products
 from reviewprep.operators.similar import sample_vectors, similar_texts
@@ -136,3 +137,19 @@ def test_only_sampled_vectors_reach_the_driver(spark):
     everything, some = sample_vectors(rows, 4000), sample_vectors(rows, 4000, most=400)
     assert everything.shape == (4000, 2) and 300 < len(some) < 500
     assert {v[0] for v in some} < {v[0] for v in everything}
+
+
+def test_sentence_model_gets_few_texts_at_once(spark, data_root, monkeypatch):
+    sizes, real = [], onnxruntime.InferenceSession
+
+    class Counted(real):
+        def run(self, names, feeds):
+            sizes.append(len(feeds["input_ids"]))
+            return super().run(names, feeds)
+
+    monkeypatch.setattr(onnxruntime, "InferenceSession", Counted)
+    encode = StoredModelEncoder(read_table(spark, f"{data_root}/sf0.001", "sentence_model"))()
+    texts = [f"word {i} " * (i + 1) for i in range(60)]
+    vectors = encode(texts)
+    assert sizes == [25, 25, 10]
+    assert np.allclose(vectors[59], encode(texts[59:])[0], atol=1e-5)
