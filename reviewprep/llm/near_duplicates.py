@@ -100,8 +100,10 @@ def verify_pairs(pairs: DataFrame, size: int, percent: int, cut: Cut = shingle_s
 
 
 def link_block(rows: pd.DataFrame, size: int, percent: int, cut: Cut = shingle_set) -> pd.DataFrame:
-    """The links between the rows with ``apart`` and the others, across components, by an
-    index of the others' shingles. A few long texts may leave a block without others."""
+    """Links between the rows with ``apart`` and the others, by an index of the others' shingles.
+    Components that links join, directly or by others, get as few links as hold them together, so
+    a crowd of similar texts gives no more links than texts. A few long texts may leave a block
+    without others."""
     if rows["apart"].all():
         return pd.DataFrame({"a": [], "b": []}, dtype="int64")
     sets = [cut(text, size) for text in rows["text"]]
@@ -111,13 +113,24 @@ def link_block(rows: pd.DataFrame, size: int, percent: int, cut: Cut = shingle_s
     shingles, owners = np.concatenate([sets[i] for i in others]), np.repeat(np.arange(len(others)), sizes)
     order = np.argsort(shingles)
     shingles, owners, links = shingles[order], owners[order], []
+    joined = {component: component for component in components.tolist()}
+
+    def top(component: int) -> int:
+        while joined[component] != component:
+            joined[component] = component = joined[joined[component]]
+        return component
+
     for i in np.flatnonzero(rows["apart"].to_numpy()):
         first, end = (np.searchsorted(shingles, sets[i], side) for side in ("left", "right"))
         runs = end - first
         places = np.repeat(first - np.cumsum(runs) + runs, runs) + np.arange(runs.sum())
         shared = np.bincount(owners[places], minlength=len(others))
         linked = (100 * shared >= percent * (len(sets[i]) + sizes - shared)) & (components[others] != components[i])
-        links += [(ids[i], ids[others[j]]) for j in np.flatnonzero(linked)]
+        for j in others[linked]:
+            a, b = top(int(components[i])), top(int(components[j]))
+            if a != b:
+                joined[a] = b
+                links.append((ids[i], ids[j]))
     return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
 

@@ -4,11 +4,12 @@ import itertools
 import re
 
 import numpy as np
+import pandas as pd
 
 from reviewprep.llm import near_duplicates as near_duplicates_module
 from reviewprep.llm.components import connected_components
 from reviewprep.llm.line_dedup import drop_repeated_lines
-from reviewprep.llm.near_duplicates import near_duplicates, settle_blocks
+from reviewprep.llm.near_duplicates import link_block, near_duplicates, settle_blocks
 from reviewprep.llm.shingles import character_runs, character_set, fewest_matches, shingle_set, signature
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -58,6 +59,20 @@ def test_blocks_without_others_give_no_links(spark, monkeypatch):
     assert {tuple(sorted(r)) for r in links} == {(0, 1)}
 
 
+def test_a_crowd_of_similar_texts_gives_few_links():
+    words = [f"w{i}" for i in range(200)]
+    # Made-up texts: 60 that differ in one word, and one that is like none.
+    texts = [" ".join([*words[:i], "edit", *words[i + 1 :]]) for i in range(60)] + ["something else altogether here"]
+    rows = pd.DataFrame({"id": range(61), "component": range(61), "text": texts, "apart": False})
+    links = link_block(pd.concat([rows, rows.assign(apart=True)]), 4, 80)
+    assert len(links) == 59
+    groups = {frozenset([i]) for i in range(61)}
+    for a, b in links.itertuples(index=False):
+        one, other = (next(g for g in groups if i in g) for i in (a, b))
+        groups = groups - {one, other} | {one | other}
+    assert groups == {frozenset(range(60)), frozenset([60])}
+
+
 def test_odd_documents(odd_docs):
     rows = near_duplicates(odd_docs).collect()
     assert len(rows) == odd_docs.count()
